@@ -2,6 +2,10 @@
 
 Keys are hashes of the natural key, so they do not depend on load order or on
 row counters and never collide across entity kinds (the kind is a prefix).
+
+The hashed text encodes each part as `<byte length>:<text>`, or `-` for NULL,
+joined with '|'. The encoding is injective (NULL, '' and 'a|b' all differ) and
+uses only byte lengths and concatenation, so any SQL engine can reproduce a key.
 """
 
 from __future__ import annotations
@@ -10,16 +14,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Prefix of person keys minted for authors without an ORCID; ORCIDs never carry it.
-NAMELESS_PREFIX = "noorcid:"
+NAMELESS_PREFIX = "anon:"
 
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def encode_part(c) -> Column:
+    """'<bytes>:<text>' for a value, '-' for NULL."""
+    c = _c(c).cast("string")
+    return F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-"))
+
+
 def key_hash(*parts) -> Column:
-    """SHA-256 of the JSON array of the parts; NULL and '' hash differently."""
-    return F.sha2(F.to_json(F.array(*[_c(p).cast("string") for p in parts])), 256)
+    """SHA-256 (hex) of the injective encoding of the parts."""
+    return F.sha2(F.concat_ws("|", *[encode_part(p) for p in parts]), 256)
 
 
 def person_key(orcid, doi, family_name, given_name) -> Column:

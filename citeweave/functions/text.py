@@ -8,11 +8,14 @@ person names.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A value that is empty or only white space counts as missing.
 BLANK = r"^\s*$"
@@ -70,7 +73,12 @@ def fold_python(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).lower()
 
 
-@F.pandas_udf("string")
+# Ship this module's functions to Python workers by value, so executors need no
+# installed copy of the package to run the name folding below.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@F.pandas_udf(StringType())
 def _fold_series(s: pd.Series) -> pd.Series:
     return s.map(fold_python, na_action="ignore")
 

@@ -152,7 +152,8 @@ def current_venue_ids(venue_id_lists: DataFrame, publications: DataFrame | None)
     if publications is not None:
         lists = lists.join(loaded_dois(publications), "doi", "left_semi")
     return (
-        lists.select("doi", trim_to_null(F.explode("venue_ids")).alias("venue_id"))
+        lists.select("doi", F.explode("venue_ids").alias("raw"))
+        .select("doi", trim_to_null("raw").alias("venue_id"))
         .where(F.col("venue_id").isNotNull())
         .distinct()
     )
@@ -173,9 +174,8 @@ def current_citations(reference_lists: DataFrame, publications: DataFrame) -> Da
         F.col("_citing").isNotNull().alias("citing_loaded"),
     )
     edges = (
-        lists.select(
-            "citing_doi", "citing_loaded", trim_to_null(F.explode("cited_dois")).alias("cited_doi")
-        )
+        lists.select("citing_doi", "citing_loaded", F.explode("cited_dois").alias("raw"))
+        .select("citing_doi", "citing_loaded", trim_to_null("raw").alias("cited_doi"))
         .where(F.col("cited_doi").isNotNull())
         .dropDuplicates(["citing_doi", "cited_doi"])
     )

@@ -194,7 +194,9 @@ def nested_publications(cat: Catalog, dois: DataFrame | None = None) -> DataFram
         .agg(joined_sorted_set("cited_doi").alias("cites"))
     )
     out = pubs.join(ids, "doi", "left").join(authors, "doi", "left").join(cites, "doi", "left")
+    ranked = ["source"] if "source" in cat.publications.columns else []
     return out.select(
+        *ranked,
         *[c for c in NESTED_COLUMNS if c not in ("venue_ids", "authors", "cites")],
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("venue_ids", "authors", "cites")],
     )
