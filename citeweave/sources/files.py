@@ -105,13 +105,15 @@ def enrichment_sections(docs: DataFrame, upload_id: int) -> dict[str, DataFrame]
 
 
 def upload_dispatch(upload_log: DataFrame) -> DataFrame:
-    """Format of each upload by the last suffix of its path, case-insensitive.
+    """Format of each upload by the text after its path's last dot, case-insensitive.
 
     csv and json load as relational uploads; a graph export ending in parquet
-    loads as triples; anything else is rejected (accepted = false).
+    loads as triples; anything else (or a path without a dot) is rejected.
+    Earlier dots, as in '.v2.json' or '.csv.bak', do not matter.
     """
-    suffix = F.lower(F.regexp_extract(F.col("path"), r"\.([^./]*)$", 1))
-    suffix = F.when(F.col("path").rlike(r"\.[^./]*$"), suffix)
+    suffix = F.when(
+        F.col("path").contains("."), F.lower(F.substring_index(F.col("path"), ".", -1))
+    )
     sfx = F.col("suffix")
     fmt = F.when(sfx == "csv", F.lit("csv")).when(sfx == "json", F.lit("json")).when(
         (sfx == "parquet") & (F.col("source") == "graph"), F.lit("parquet")

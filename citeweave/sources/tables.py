@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UPLOAD_TABLES = (
     "pub_records",
@@ -50,6 +51,23 @@ class Uploads:
     def read(cls, spark: SparkSession, tables_dir: str) -> "Uploads":
         return cls(**{n: read_table(spark, tables_dir, n) for n in UPLOAD_TABLES})
 
+    def only(self, upload_ids) -> "Uploads":
+        """Rows of the listed uploads only (a short list of upload ids, such as one batch)."""
+        ids = [int(i) for i in upload_ids]
+
+        def keep(df: DataFrame | None) -> DataFrame | None:
+            return None if df is None else df.where(F.col("upload_id").isin(ids))
+
+        return Uploads(
+            pub_records=keep(self.pub_records),
+            author_lists=keep(self.author_lists),
+            venue_id_lists=keep(self.venue_id_lists),
+            reference_lists=keep(self.reference_lists),
+            publisher_entries=keep(self.publisher_entries),
+            graph_triples=self.graph_triples,
+            upload_log=self.upload_log,
+        )
+
     def restrict(self, upload_ids: DataFrame) -> "Uploads":
         """Keep only rows of the given uploads (a DataFrame with column upload_id)."""
         ids = upload_ids.select("upload_id").distinct()
