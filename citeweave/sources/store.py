@@ -55,10 +55,15 @@ def _version_name() -> str:
 
 
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                  partition_by: dict[str, str] | None = None) -> str:
-    """Write all tables to a new version folder of `root`, then commit it. Returns the folder."""
+                  partition_by: dict[str, str] | None = None, prefix: str | None = None) -> str:
+    """Write all tables to a new version folder of `root`, then commit it. Returns the folder.
+
+    `prefix` orders versions explicitly (a stream names them by batch id);
+    without it versions are ordered by their write time.
+    """
     partition_by = partition_by or {}
-    version = f"{root.rstrip('/')}/{_version_name()}"
+    name = _version_name() if prefix is None else f"{prefix}-{uuid.uuid4().hex[:8]}"
+    version = f"{root.rstrip('/')}/{name}"
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
         if name in partition_by:
@@ -70,10 +75,10 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The greatest committed version folder of `root`, or None."""
+def current_version(spark: SparkSession, root: str, pattern: str = "v-*") -> str | None:
+    """The greatest committed version folder of `root` whose name matches `pattern`, or None."""
     try:
-        markers = spark.read.text(f"{root.rstrip('/')}/v-*/{COMMIT_MARKER}")
+        markers = spark.read.text(f"{root.rstrip('/')}/{pattern}/{COMMIT_MARKER}")
     except Exception as exc:  # no committed version yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
