@@ -1,0 +1,38 @@
+"""Publication records whose cited publications are themselves full records, nested to a depth.
+
+Spark has no recursive struct type, so nesting is unrolled to a fixed depth:
+level 0 is the flat nested record, and level k adds `cited`, the array of the
+level k-1 records of everything the publication cites (sorted by DOI). Each
+level is one join of the resolved edges to the level below and one grouping
+per citing publication; a group holds one publication's own reference list,
+so its size is bounded by that list, never by how often a work is cited.
+Cycles need no special care: the depth bounds the unrolling.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citeweave.operators.catalog import Catalog
+from citeweave.operators.views import NESTED_COLUMNS, nested_publications
+
+
+def recursive_records(cat: Catalog, depth: int = 2) -> DataFrame:
+    """(doi, record): each record's `cited` holds the records it cites, `depth` levels deep."""
+    if depth < 0:
+        raise ValueError("depth must be at least 0")
+    flat = nested_publications(cat)
+    rec = flat.select("doi", F.struct(*NESTED_COLUMNS).alias("record"))
+    edges = cat.resolved_citations()
+    for _ in range(depth):
+        children = (
+            edges.join(rec.select(F.col("doi").alias("cited_doi"), "record"), "cited_doi")
+            .groupBy(F.col("citing_doi").alias("doi"))
+            .agg(F.array_sort(F.collect_list("record")).alias("cited"))
+        )
+        none = F.array().cast(children.schema["cited"].dataType)
+        rec = flat.join(children, "doi", "left").select(
+            "doi", F.struct(*NESTED_COLUMNS, F.coalesce(F.col("cited"), none).alias("cited")).alias("record")
+        )
+    return rec
