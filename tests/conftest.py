@@ -61,3 +61,10 @@ def canonical(rows) -> list[tuple]:
 
     out = [tuple(cell(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+@pytest.fixture(scope="session")
+def fixture_tables(spark, tmp_path_factory) -> str:
+    from tests.fixture import write_fixture
+
+    return write_fixture(spark, str(tmp_path_factory.mktemp("uploads")))
