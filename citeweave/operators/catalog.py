@@ -201,9 +201,23 @@ def current_publishers(publisher_entries: DataFrame) -> DataFrame:
     )
 
 
-def build_catalog(uploads: Uploads) -> Catalog:
-    """The catalog of all given uploads, as a lazy plan."""
+def build_catalog(uploads: Uploads, materialize: bool = False) -> Catalog:
+    """The catalog of all given uploads, as a lazy plan.
+
+    Every link table is filtered by the set of loaded DOIs, so a query that
+    nests records refers to the publications table many times; Spark cannot
+    reuse those branches because each prunes different columns. With
+    `materialize` the publications table is computed once and saved to the
+    session's checkpoint folder (a reliable checkpoint that survives lost
+    executors), and every branch reads that much smaller table instead of
+    re-aggregating all publication lines.
+    """
     pubs = current_publications(uploads.pub_records)
+    if materialize:
+        from citeweave.sources.store import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(pubs.sparkSession)
+        pubs = pubs.checkpoint()
     return Catalog(
         publications=pubs,
         authorships=current_authorships(uploads.author_lists, pubs),

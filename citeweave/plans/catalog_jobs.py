@@ -37,8 +37,13 @@ DEMO_PUBLISHER_DOIS = (DEMO_DOI,) + DEMO_ROOTS
 DEMO_CLOSURE_ROOTS = ("doi:10.1000/j.000000000", "doi:10.8919/c.000000001", "doi:10.8757/x.000000003")
 
 
-def catalog_from_tables(spark: SparkSession, tables_dir: str) -> Catalog:
-    return build_catalog(Uploads.read(spark, tables_dir))
+def catalog_from_tables(spark: SparkSession, tables_dir: str, materialize: bool = True) -> Catalog:
+    """The catalog derived from the upload tables of a folder.
+
+    Jobs that read one catalog table once pass materialize=False; the others
+    compute the publications table once (see `build_catalog`).
+    """
+    return build_catalog(Uploads.read(spark, tables_dir), materialize)
 
 
 def dois_frame(spark: SparkSession, dois) -> DataFrame:
@@ -49,23 +54,23 @@ def dois_frame(spark: SparkSession, dois) -> DataFrame:
 
 
 def catalog_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir).publications
+    return catalog_from_tables(spark, tables_dir, materialize=False).publications
 
 
 def catalog_authorships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir).authorships
+    return catalog_from_tables(spark, tables_dir, materialize=False).authorships
 
 
 def catalog_venue_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir).venue_ids
+    return catalog_from_tables(spark, tables_dir, materialize=False).venue_ids
 
 
 def catalog_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir).citations
+    return catalog_from_tables(spark, tables_dir, materialize=False).citations
 
 
 def catalog_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir).publishers
+    return catalog_from_tables(spark, tables_dir, materialize=False).publishers
 
 
 def typed_publication_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +181,7 @@ def union_subtypes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.fill_missing(catalog_from_tables(spark, tables_dir).publications)
+    return views.fill_missing(catalog_from_tables(spark, tables_dir, materialize=False).publications)
 
 
 # ---------------------------------------------------------------- lookups
@@ -241,7 +246,7 @@ def publication_by_doi(spark: SparkSession, tables_dir: str, doi: str = DEMO_DOI
 def filter_equals(
     spark: SparkSession, tables_dir: str, publisher_id: str = DEMO_PUBLISHER, type: str = JOURNAL_ARTICLE
 ) -> DataFrame:
-    pubs = catalog_from_tables(spark, tables_dir).publications
+    pubs = catalog_from_tables(spark, tables_dir, materialize=False).publications
     return lookups.filter_equals(pubs, publisher_id=publisher_id, type=type)
 
 
