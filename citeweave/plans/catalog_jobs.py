@@ -162,15 +162,15 @@ def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def journal_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.publications_of_type(catalog_from_tables(spark, tables_dir), JOURNAL_ARTICLE)
+    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=False), JOURNAL_ARTICLE)
 
 
 def book_chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.publications_of_type(catalog_from_tables(spark, tables_dir), BOOK_CHAPTER)
+    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=False), BOOK_CHAPTER)
 
 
 def proceedings_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.publications_of_type(catalog_from_tables(spark, tables_dir), PROCEEDINGS_PAPER)
+    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=False), PROCEEDINGS_PAPER)
 
 
 def union_subtypes(spark: SparkSession, tables_dir: str) -> DataFrame:
