@@ -56,3 +56,20 @@ def test_json_document_to_sections_and_catalog(spark, files):
     assert sorted((r.publisher_id, r.name) for r in cat.publishers.collect()) == [
         ("crossref:1", "One"), ("crossref:2", "Two")]
     assert [r.person_key for r in cat.authorships.collect()] == ["0000-0001"]
+
+
+def test_upload_files_in_either_order(spark, files):
+    from citeweave.operators.loading import CatalogState, file_format, upload_file
+    from citeweave.sources.files import enrichment_sections, read_enrichment_json
+
+    csv, doc = files
+    sections = enrichment_sections(read_enrichment_json(spark, doc), upload_id=0)
+    pubs = read_publications_csv(spark, csv, upload_id=0)
+    empty = CatalogState(pub_records=pubs.where("false"), **{k: v.where("false") for k, v in sections.items()})
+    a = upload_file(upload_file(empty, csv, 1), doc, 2).catalog()
+    b = upload_file(upload_file(empty, doc, 2), csv, 1).catalog()
+    for name in ("publications", "authorships", "venue_ids", "citations", "publishers"):
+        assert sorted(map(tuple, a.table(name).collect())) == sorted(map(tuple, b.table(name).collect())), name
+    assert file_format("x/other_data.v2.JSON") == "json"
+    with pytest.raises(ValueError):
+        file_format("x/notes.csv.bak")
