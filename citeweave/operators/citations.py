@@ -14,6 +14,8 @@ a reliable checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,22 +123,26 @@ def citation_closure_fixpoint(
 ) -> DataFrame:
     """The transitive closure from the roots, followed until no new (root, doi) appears.
 
-    Each step's reached set is checkpointed to the session's checkpoint folder,
-    so lineage stays one step long however deep the graph is, and a lost
-    executor recomputes at most one step. `max_steps` (default: unlimited) is a
-    safety stop for callers that want one; the fixpoint never needs it.
+    Each step's new frontier is saved as a reliable checkpoint in the session's
+    checkpoint folder, and the reached set is the union of those saved
+    frontiers: lineage stays one step long however deep the graph is, nothing
+    reached is rewritten, and a lost executor recomputes at most one step.
+    `max_steps` (default: unlimited) is a safety stop for callers that want
+    one; the fixpoint never needs it.
     """
     ensure_checkpoint_dir(spark)
     e = edges.select("citing_doi", "cited_doi").checkpoint()
     start = roots.select(F.col("doi").alias("root_doi"), F.col("doi")).distinct()
     frontier = _step(start, e, 1).checkpoint()
-    reached = frontier
+    frontiers = [frontier]
     depth = 1
     while max_steps is None or depth < max_steps:
         depth += 1
+        reached = reduce(DataFrame.unionByName, frontiers).select("root_doi", "doi")
         nxt = _step(frontier.select("root_doi", "doi"), e, depth)
         frontier = nxt.join(reached, ["root_doi", "doi"], "left_anti").checkpoint()
         if frontier.isEmpty():
             break
-        reached = reached.unionByName(frontier).checkpoint()
+        frontiers.append(frontier)
+    reached = reduce(DataFrame.unionByName, frontiers)
     return reached.select("root_doi", "doi", F.col("depth").cast("int").alias("depth"))

@@ -113,7 +113,7 @@ def _publication_nodes(nodes: DataFrame) -> DataFrame:
         F.col("identifier").alias("doi"),
         F.col("name").alias("title"),
         _mapping(PUBLICATION_CLASSES, F.col("cls")).alias("type"),
-        F.col("date_published").cast("int").alias("publication_year"),
+        F.col("date_published").try_cast("int").alias("publication_year"),
         "issue",
         "volume",
         "chapter",
@@ -133,51 +133,43 @@ def _venue_nodes(nodes: DataFrame) -> DataFrame:
     return venues.join(orgs, "publisher_node", "left").drop("publisher_node")
 
 
-def graph_publication_subjects(triples: DataFrame) -> DataFrame:
+def graph_publication_subjects(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Publication subjects with their catalog columns, one row per subject (DOI may repeat)."""
-    nodes = graph_nodes(triples)
+    nodes = graph_nodes(triples) if nodes is None else nodes
     pubs = _publication_nodes(nodes)
     return pubs.join(_venue_nodes(nodes), "part_of", "left")
 
 
-def graph_publications(triples: DataFrame) -> DataFrame:
+def graph_publications(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """The publications table of a graph: one row per DOI, the lowest subject winning."""
-    subjects = graph_publication_subjects(triples).where(F.col("doi").isNotNull())
+    subjects = graph_publication_subjects(triples, nodes).where(F.col("doi").isNotNull())
     cols = ["title", "type", "publication_year", "issue", "volume", "chapter",
             "venue_title", "venue_type", "publisher_id", "event"]
     best = subjects.groupBy("doi").agg(F.min(F.struct("subject", *cols)).alias("w"))
     return best.select("doi", *[F.col("w." + c).alias(c) for c in cols])
 
 
-def _subject_dois(triples: DataFrame) -> DataFrame:
+def _subject_dois(nodes: DataFrame) -> DataFrame:
     """(subject, doi) of publication subjects that carry an identifier."""
-    typed = triples.where(
-        (F.col("predicate") == RDF_TYPE) & F.col("object").isin(list(PUBLICATION_CLASSES))
-    ).select("subject").distinct()
-    ids = triples.where(F.col("predicate") == IDENTIFIER).groupBy("subject").agg(F.min("object").alias("doi"))
-    return ids.join(typed, "subject", "left_semi")
+    return nodes.where(F.col("cls").isin(list(PUBLICATION_CLASSES)) & F.col("identifier").isNotNull()).select(
+        "subject", F.col("identifier").alias("doi")
+    )
 
 
-def graph_authorships(triples: DataFrame) -> DataFrame:
+def graph_authorships(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """One row per (doi, person_key) of the authorf links.
 
     person_key is the person's ORCID, or the person's IRI when it has none
     (IRIs never look like ORCIDs). Repeated keys keep the greatest name.
     """
+    nodes = graph_nodes(triples) if nodes is None else nodes
     links = triples.where((F.col("predicate") == AUTHOR) & F.col("is_iri")).select(
         "subject", F.col("object").alias("person")
     )
-    people = (
-        triples.where(F.col("predicate").isin(IDENTIFIER, GIVEN_NAME, FAMILY_NAME))
-        .groupBy(F.col("subject").alias("person"))
-        .agg(
-            F.min(F.when(F.col("predicate") == IDENTIFIER, F.col("object"))).alias("orcid"),
-            F.min(F.when(F.col("predicate") == GIVEN_NAME, F.col("object"))).alias("given_name"),
-            F.min(F.when(F.col("predicate") == FAMILY_NAME, F.col("object"))).alias("family_name"),
-        )
-    )
+    people = nodes.select(F.col("subject").alias("person"), F.col("identifier").alias("orcid"),
+                          "given_name", "family_name")
     rows = (
-        links.join(_subject_dois(triples), "subject")
+        links.join(_subject_dois(nodes), "subject")
         .join(people, "person", "left")
         .select("doi", F.coalesce("orcid", "person").alias("person_key"), "orcid", "given_name", "family_name")
     )
@@ -188,15 +180,16 @@ def graph_authorships(triples: DataFrame) -> DataFrame:
     )
 
 
-def graph_citations(triples: DataFrame) -> DataFrame:
+def graph_citations(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Distinct (citing_doi, cited_doi) of cites links between identified publication subjects.
 
     Literal objects (such as the text 'NA') are not links and give no edge.
     """
+    nodes = graph_nodes(triples) if nodes is None else nodes
     links = triples.where((F.col("predicate") == CITES) & F.col("is_iri")).select(
         "subject", F.col("object").alias("cited")
     )
-    dois = _subject_dois(triples)
+    dois = _subject_dois(nodes)
     cited = dois.select(F.col("subject").alias("cited"), F.col("doi").alias("cited_doi"))
     return (
         links.join(dois, "subject")
@@ -206,25 +199,27 @@ def graph_citations(triples: DataFrame) -> DataFrame:
     )
 
 
-def graph_venue_ids(triples: DataFrame) -> DataFrame:
+def graph_venue_ids(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(doi, venue_id) from the identifiers of each publication's venue node."""
-    part_of = triples.where((F.col("predicate") == IS_PART_OF) & F.col("is_iri")).select(
-        "subject", F.col("object").alias("venue")
-    )
+    nodes = graph_nodes(triples) if nodes is None else nodes
     ids = triples.where((F.col("predicate") == IDENTIFIER) & ~F.col("is_iri")).select(
-        F.col("subject").alias("venue"), F.col("object").alias("venue_id")
+        F.col("subject").alias("part_of"), F.col("object").alias("venue_id")
+    )
+    pubs = nodes.where(F.col("cls").isin(list(PUBLICATION_CLASSES)) & F.col("identifier").isNotNull())
+    return (
+        pubs.select(F.col("identifier").alias("doi"), "part_of")
+        .where(F.col("part_of").isNotNull())
+        .join(ids, "part_of")
+        .select("doi", "venue_id")
+        .distinct()
     )
-    return part_of.join(_subject_dois(triples), "subject").join(ids, "venue").select("doi", "venue_id").distinct()
 
 
-def graph_publishers(triples: DataFrame) -> DataFrame:
+def graph_publishers(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(publisher_id, name) of Organization nodes; the least name for a repeated id."""
-    nodes = graph_nodes(triples).where(F.col("cls") == ORGANIZATION_CLASS)
-    return (
-        nodes.where(F.col("identifier").isNotNull())
-        .groupBy(F.col("identifier").alias("publisher_id"))
-        .agg(F.min("name").alias("name"))
-    )
+    nodes = graph_nodes(triples) if nodes is None else nodes
+    orgs = nodes.where((F.col("cls") == ORGANIZATION_CLASS) & F.col("identifier").isNotNull())
+    return orgs.groupBy(F.col("identifier").alias("publisher_id")).agg(F.min("name").alias("name"))
 
 
 def graph_venues(triples: DataFrame) -> DataFrame:
@@ -251,14 +246,25 @@ def graph_venues(triples: DataFrame) -> DataFrame:
     )
 
 
-def catalog_from_triples(triples: DataFrame) -> Catalog:
-    """A catalog recovered from a triple set; every edge of it is resolved."""
+def catalog_from_triples(triples: DataFrame, materialize: bool = False) -> Catalog:
+    """A catalog recovered from a triple set; every edge of it is resolved.
+
+    All tables are read from one node table (one shuffle of the triples on
+    `subject`). With `materialize` that node table is computed once and saved
+    as a reliable checkpoint in the session's checkpoint folder.
+    """
+    nodes = graph_nodes(triples)
+    if materialize:
+        from citeweave.sources.store import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(triples.sparkSession)
+        nodes = nodes.checkpoint()
     return Catalog(
-        publications=graph_publications(triples),
-        authorships=graph_authorships(triples),
-        venue_ids=graph_venue_ids(triples),
-        citations=graph_citations(triples).withColumn("resolved", F.lit(True)),
-        publishers=graph_publishers(triples),
+        publications=graph_publications(triples, nodes),
+        authorships=graph_authorships(triples, nodes),
+        venue_ids=graph_venue_ids(triples, nodes),
+        citations=graph_citations(triples, nodes).withColumn("resolved", F.lit(True)),
+        publishers=graph_publishers(triples, nodes),
     )
 
 
@@ -384,5 +390,8 @@ def to_triples(cat: Catalog) -> DataFrame:
             (NAME, F.col("name"), XSD_STRING),
         ],
     )
-    parts = [publications, venues, venue_ids, persons, authorf, cites, orgs]
-    return reduce(DataFrame.unionByName, parts).select(*TRIPLE_COLUMNS).distinct()
+    # Subjects are hashes of kind and natural key, and each part emits one triple
+    # per (entity, attribute), so only venue ids, gathered from all publications
+    # of a venue, can repeat; de-duplicating just them avoids a shuffle of every triple.
+    parts = [publications, venues, venue_ids.distinct(), persons, authorf, cites, orgs]
+    return reduce(DataFrame.unionByName, [p.select(*TRIPLE_COLUMNS) for p in parts])

@@ -16,7 +16,14 @@ from citeweave.operators.catalog import Catalog
 from citeweave.operators.federation import federate, source_union
 from citeweave.operators.views import NESTED_COLUMNS, VENUE_KEY, derive_venues, join_null_safe, nested_publications
 from citeweave.plans.catalog_jobs import DEMO_NAME, DEMO_YEAR, catalog_from_tables
-from citeweave.sources.store import new_work_dir, ntriples_lines, read_triples, write_ntriples, write_triples
+from citeweave.sources.store import (
+    ensure_checkpoint_dir,
+    new_work_dir,
+    ntriples_lines,
+    read_triples,
+    write_ntriples,
+    write_triples,
+)
 from citeweave.sources.tables import read_table
 
 
@@ -25,7 +32,7 @@ def triples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
-    return graph.catalog_from_triples(triples_table(spark, tables_dir))
+    return graph.catalog_from_triples(triples_table(spark, tables_dir), materialize=True)
 
 
 def sources(spark: SparkSession, tables_dir: str) -> list[Catalog]:
@@ -92,9 +99,11 @@ def _round_trip_expected(cat: Catalog) -> DataFrame:
 
 def triples_roundtrip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DOIs whose record differs after mapping the catalog to triples and reading it back."""
+    ensure_checkpoint_dir(spark)
     cat = catalog_from_tables(spark, tables_dir)
     expected = _round_trip_expected(cat)
-    back = nested_publications(graph.catalog_from_triples(graph.to_triples(cat))).select(*NESTED_COLUMNS)
+    triples = graph.to_triples(cat).checkpoint()
+    back = nested_publications(graph.catalog_from_triples(triples, materialize=True)).select(*NESTED_COLUMNS)
     fields = [c for c in NESTED_COLUMNS if c != "doi"]
     a = expected.select("doi", F.struct(*fields).alias("a"))
     b = back.select("doi", F.struct(*fields).alias("b"))
