@@ -149,4 +149,113 @@ citation_counts as (
 most_cited as (
   select cited_doi as doi, citations from citation_counts
   order by citations desc, cited_doi asc limit 1
+),
+g_nodes as (
+  select subject,
+    min(case when predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' then object end) as cls,
+    min(case when predicate = 'https://schema.org/identifier' then object end) as identifier,
+    min(case when predicate = 'https://schema.org/name' then object end) as name,
+    min(case when predicate = 'https://schema.org/datePublished' then object end) as date_published,
+    min(case when predicate = 'https://schema.org/issueNumber' then object end) as issue,
+    min(case when predicate = 'https://schema.org/volumeNumber' then object end) as volume,
+    min(case when predicate = 'https://schema.org/chapterNumber' then object end) as chapter,
+    min(case when predicate = 'https://schema.org/event' then object end) as event,
+    min(case when predicate = 'https://schema.org/givenName' then object end) as given_name,
+    min(case when predicate = 'https://schema.org/familyName' then object end) as family_name,
+    min(case when predicate = 'https://schema.org/isPartOf' and is_iri then object end) as part_of,
+    min(case when predicate = 'https://schema.org/publisher' and is_iri then object end) as publisher_node
+  from graph_triples group by subject
+),
+g_pub_subjects as (
+  select p.subject, p.identifier as doi, p.name as title,
+    case p.cls when 'https://schema.org/ScholarlyArticle' then 'journal-article' when 'https://schema.org/Chapter' then 'book-chapter'
+               else 'proceedings-paper' end as type,
+    try_cast(p.date_published as int) as publication_year, p.issue, p.volume, p.chapter,
+    v.name as venue_title,
+    case v.cls when 'https://schema.org/Periodical' then 'journal' when 'https://schema.org/Book' then 'book'
+               when 'https://schema.org/Proceedings' then 'proceedings' end as venue_type,
+    o.identifier as publisher_id, v.event, p.part_of
+  from g_nodes p
+  left join g_nodes v on v.subject = p.part_of
+  left join g_nodes o on o.subject = v.publisher_node
+  where p.cls in ('https://schema.org/ScholarlyArticle', 'https://schema.org/Chapter', 'https://schema.org/ProceedingPaper', 'https://schema.org/ProceedingsPaper')
+),
+graph_publications as (
+  select doi, title, type, publication_year, issue, volume, chapter, venue_title, venue_type, publisher_id, event
+  from g_pub_subjects where doi is not null
+  qualify row_number() over (partition by doi order by subject) = 1
+),
+g_subject_dois as (
+  select subject, doi from g_pub_subjects where doi is not null
+),
+graph_authorships as (
+  select doi, person_key, orcid, given_name, family_name from (
+    select d.doi, coalesce(n.identifier, l.object) as person_key, n.identifier as orcid, n.given_name, n.family_name
+    from graph_triples l
+    join g_subject_dois d on d.subject = l.subject
+    left join g_nodes n on n.subject = l.object
+    where l.predicate = 'https://schema.org/authorf' and l.is_iri)
+  qualify row_number() over (partition by doi, person_key
+                             order by family_name desc nulls last, given_name desc nulls last) = 1
+),
+graph_citations as (
+  select distinct d1.doi as citing_doi, d2.doi as cited_doi
+  from graph_triples l
+  join g_subject_dois d1 on d1.subject = l.subject
+  join g_subject_dois d2 on d2.subject = l.object
+  where l.predicate = 'https://schema.org/cites' and l.is_iri
+),
+g_identifiers as (
+  select subject, object as venue_id from graph_triples where predicate = 'https://schema.org/identifier' and not is_iri
+),
+graph_venue_ids as (
+  select distinct s.doi, i.venue_id from g_pub_subjects s join g_identifiers i on i.subject = s.part_of
+  where s.doi is not null
+),
+graph_publishers as (
+  select identifier as publisher_id, min(name) as name from g_nodes
+  where cls = 'https://schema.org/Organization' and identifier is not null group by identifier
+),
+fed_publications as (
+  select * from (select 1 as source, * from catalog_publications
+                 union all select 2 as source, * from graph_publications)
+  qualify row_number() over (partition by doi order by source) = 1
+),
+fed_publishers as (
+  select publisher_id, name from (select 1 as source, * from catalog_publishers
+                                  union all select 2 as source, * from graph_publishers)
+  qualify row_number() over (partition by publisher_id order by source) = 1
+),
+fed_authorships as (
+  select doi, person_key, orcid, given_name, family_name from (
+    select * from catalog_authorships union all select * from graph_authorships)
+  qualify row_number() over (partition by doi, person_key
+                             order by family_name desc nulls last, given_name desc nulls last) = 1
+),
+fed_persons as (
+  select person_key, orcid, given_name, family_name from fed_authorships
+  qualify row_number() over (partition by person_key
+                             order by family_name desc nulls last, given_name desc nulls last) = 1
+),
+fed_venue_ids as (
+  select doi, venue_id from catalog_venue_ids union select doi, venue_id from graph_venue_ids
+),
+fed_resolved as (
+  select citing_doi, cited_doi from (
+    select citing_doi, cited_doi from catalog_citations union select citing_doi, cited_doi from graph_citations)
+  where citing_doi in (select doi from fed_publications) and cited_doi in (select doi from fed_publications)
+),
+fed_nested as (
+  select c.source, c.doi, c.title, c.type, c.publication_year, c.issue, c.volume, c.chapter,
+    c.venue_title, c.venue_type, c.publisher_id, p.name as publisher_name, c.event,
+    coalesce(v.venue_ids, '') as venue_ids, coalesce(a.authors, '') as authors, coalesce(r.cites, '') as cites
+  from fed_publications c
+  left join fed_publishers p using (publisher_id)
+  left join (select doi, array_to_string(list_sort(list_distinct(list(venue_id))), ';') as venue_ids
+             from fed_venue_ids group by doi) v using (doi)
+  left join (select f.doi, array_to_string(list_sort(list_distinct(list(
+                 coalesce(n.orcid, '') || ',' || coalesce(n.family_name, '') || ',' || coalesce(n.given_name, '')))), ';') as authors
+             from fed_authorships f join fed_persons n using (person_key) group by f.doi) a using (doi)
+  left join (select citing_doi as doi, array_to_string(list_sort(list_distinct(list(cited_doi))), ';') as cites
+             from fed_resolved group by citing_doi) r using (doi)
 )
