@@ -34,17 +34,31 @@ def publications_by_author_id(cat: Catalog, orcid: str) -> DataFrame:
     return _nest(cat, cat.authorships.where(F.col("orcid") == F.lit(orcid)))
 
 
-def people_named_like(cat: Catalog, text: str) -> DataFrame:
-    """Person keys whose given or family name contains `text` (NFC, case-insensitive, literal).
+def names_containing(names: DataFrame, text: str) -> DataFrame:
+    """The distinct name strings (column `name`) that contain `text` after NFC folding and lower-casing.
 
-    Names are folded once per distinct person, the only Python step, on a table
-    whose size is the number of people rather than of authorships.
+    Folding is the one Python step of the catalog. It runs on the distinct
+    names only, whose number grows with the vocabulary of names rather than
+    with the number of authorships, and the matches join back on the JVM side.
     """
     needle = fold_python(text)
+    distinct = names.select("name").where(F.col("name").isNotNull()).distinct()
+    return distinct.where(literal_contains(fold_text("name"), needle))
+
+
+def rows_named_like(rows: DataFrame, text: str) -> DataFrame:
+    """Rows whose given_name or family_name (tested separately) contains `text`, folded."""
+    names = rows.select(F.explode(F.array("given_name", "family_name")).alias("name"))
+    hits = names_containing(names, text)
+    given = rows.join(hits.select(F.col("name").alias("given_name")), "given_name", "left_semi")
+    family = rows.join(hits.select(F.col("name").alias("family_name")), "family_name", "left_semi")
+    return given.unionByName(family)
+
+
+def people_named_like(cat: Catalog, text: str) -> DataFrame:
+    """Person keys whose catalog-wide given or family name contains `text` (NFC, case-insensitive, literal)."""
     people = distinct_persons(cat).select("person_key", "given_name", "family_name")
-    return people.where(
-        literal_contains(fold_text("given_name"), needle) | literal_contains(fold_text("family_name"), needle)
-    ).select("person_key")
+    return rows_named_like(people, text).select("person_key").distinct()
 
 
 def publications_by_author_name(cat: Catalog, text: str) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.functions.text import fold_python, fold_text, literal_contains
 from citeweave.operators import citations as cit
+from citeweave.operators.lookups import rows_named_like
 from citeweave.operators import graph
 from citeweave.operators.catalog import Catalog
 from citeweave.operators.federation import federate, source_union
@@ -141,11 +141,7 @@ def federated_publications_by_author_name(spark: SparkSession, tables_dir: str,
     """Merged records with an author, in any source, whose given or family name contains `text`."""
     cats = sources(spark, tables_dir)
     fed = federate(cats)
-    needle = fold_python(text)
-    names = fed.authorships.select("doi", "given_name", "family_name").distinct()
-    hits = names.where(
-        literal_contains(fold_text("given_name"), needle) | literal_contains(fold_text("family_name"), needle)
-    ).select("doi")
+    hits = rows_named_like(fed.authorships.select("doi", "given_name", "family_name"), text).select("doi")
     return nested_publications(fed, hits).select(*FEDERATED_COLUMNS)
 
 
