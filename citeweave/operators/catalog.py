@@ -201,27 +201,37 @@ def current_publishers(publisher_entries: DataFrame) -> DataFrame:
     )
 
 
-def build_catalog(uploads: Uploads, materialize: bool = False) -> Catalog:
+def build_catalog(uploads: Uploads, materialize=()) -> Catalog:
     """The catalog of all given uploads, as a lazy plan.
 
-    Every link table is filtered by the set of loaded DOIs, so a query that
-    nests records refers to the publications table many times; Spark cannot
-    reuse those branches because each prunes different columns. With
-    `materialize` the publications table is computed once and saved to the
-    session's checkpoint folder (a reliable checkpoint that survives lost
-    executors), and every branch reads that much smaller table instead of
-    re-aggregating all publication lines.
+    Every link table is filtered by the set of loaded DOIs, and people's names
+    are gathered over all their authorships, so a query that nests records
+    refers to the publications and authorships tables many times; Spark cannot
+    reuse those branches because each prunes different columns. The tables
+    named in `materialize` (True means just "publications") are computed once
+    and saved as reliable checkpoints in the session's checkpoint folder, which
+    survive lost executors; every branch then reads the saved table instead of
+    recomputing it from the upload rows.
     """
+    wanted = {"publications"} if materialize is True else set(materialize or ())
     pubs = current_publications(uploads.pub_records)
-    if materialize:
+    if wanted:
         from citeweave.sources.store import ensure_checkpoint_dir
 
         ensure_checkpoint_dir(pubs.sparkSession)
+    if "publications" in wanted:
         pubs = pubs.checkpoint()
-    return Catalog(
+    cat = Catalog(
         publications=pubs,
         authorships=current_authorships(uploads.author_lists, pubs),
         venue_ids=current_venue_ids(uploads.venue_id_lists, pubs),
         citations=current_citations(uploads.reference_lists, pubs),
         publishers=current_publishers(uploads.publisher_entries),
     )
+    later = [n for n in TABLE_NAMES if n in wanted and n != "publications"]
+    if not later:
+        return cat
+    tables = cat.tables()
+    for n in later:
+        tables[n] = tables[n].checkpoint()
+    return Catalog(**tables)

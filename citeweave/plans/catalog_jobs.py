@@ -37,11 +37,16 @@ DEMO_PUBLISHER_DOIS = (DEMO_DOI,) + DEMO_ROOTS
 DEMO_CLOSURE_ROOTS = ("doi:10.1000/j.000000000", "doi:10.8919/c.000000001", "doi:10.8757/x.000000003")
 
 
-def catalog_from_tables(spark: SparkSession, tables_dir: str, materialize: bool = True) -> Catalog:
+# Catalog tables a job computes once and reads many times (see `build_catalog`).
+NESTING = ("publications", "authorships")
+LINKING = ("publications",)
+
+
+def catalog_from_tables(spark: SparkSession, tables_dir: str, materialize=LINKING) -> Catalog:
     """The catalog derived from the upload tables of a folder.
 
-    Jobs that read one catalog table once pass materialize=False; the others
-    compute the publications table once (see `build_catalog`).
+    Jobs that read one catalog table once pass materialize=(); jobs that nest
+    records with their authors pass NESTING.
     """
     return build_catalog(Uploads.read(spark, tables_dir), materialize)
 
@@ -54,23 +59,23 @@ def dois_frame(spark: SparkSession, dois) -> DataFrame:
 
 
 def catalog_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=False).publications
+    return catalog_from_tables(spark, tables_dir, materialize=()).publications
 
 
 def catalog_authorships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=False).authorships
+    return catalog_from_tables(spark, tables_dir, materialize=()).authorships
 
 
 def catalog_venue_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=False).venue_ids
+    return catalog_from_tables(spark, tables_dir, materialize=()).venue_ids
 
 
 def catalog_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=False).citations
+    return catalog_from_tables(spark, tables_dir, materialize=()).citations
 
 
 def catalog_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=False).publishers
+    return catalog_from_tables(spark, tables_dir, materialize=()).publishers
 
 
 def typed_publication_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def venue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.link_authors(catalog_from_tables(spark, tables_dir))
+    return views.link_authors(catalog_from_tables(spark, tables_dir, NESTING))
 
 
 def link_venue_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +151,7 @@ def pending_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nested_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.nested_publications(catalog_from_tables(spark, tables_dir))
+    return views.nested_publications(catalog_from_tables(spark, tables_dir, NESTING))
 
 
 def publication_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,15 +167,15 @@ def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def journal_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=False), JOURNAL_ARTICLE)
+    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=()), JOURNAL_ARTICLE)
 
 
 def book_chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=False), BOOK_CHAPTER)
+    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=()), BOOK_CHAPTER)
 
 
 def proceedings_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=False), PROCEEDINGS_PAPER)
+    return views.publications_of_type(catalog_from_tables(spark, tables_dir, materialize=()), PROCEEDINGS_PAPER)
 
 
 def union_subtypes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,36 +186,36 @@ def union_subtypes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.fill_missing(catalog_from_tables(spark, tables_dir, materialize=False).publications)
+    return views.fill_missing(catalog_from_tables(spark, tables_dir, materialize=()).publications)
 
 
 # ---------------------------------------------------------------- lookups
 
 
 def publications_in_year(spark: SparkSession, tables_dir: str, year: int = DEMO_YEAR) -> DataFrame:
-    return lookups.publications_in_year(catalog_from_tables(spark, tables_dir), year)
+    return lookups.publications_in_year(catalog_from_tables(spark, tables_dir, NESTING), year)
 
 
 def publications_by_author_id(spark: SparkSession, tables_dir: str, orcid: str = DEMO_ORCID) -> DataFrame:
-    return lookups.publications_by_author_id(catalog_from_tables(spark, tables_dir), orcid)
+    return lookups.publications_by_author_id(catalog_from_tables(spark, tables_dir, NESTING), orcid)
 
 
 def publications_by_author_name(spark: SparkSession, tables_dir: str, text: str = DEMO_NAME) -> DataFrame:
-    return lookups.publications_by_author_name(catalog_from_tables(spark, tables_dir), text)
+    return lookups.publications_by_author_name(catalog_from_tables(spark, tables_dir, NESTING), text)
 
 
 def publications_in_venue(spark: SparkSession, tables_dir: str, venue_id: str = DEMO_VENUE_ID) -> DataFrame:
-    return lookups.publications_in_venue(catalog_from_tables(spark, tables_dir), venue_id)
+    return lookups.publications_in_venue(catalog_from_tables(spark, tables_dir, NESTING), venue_id)
 
 
 def articles_in_journal(spark: SparkSession, tables_dir: str, venue_id: str = DEMO_VENUE_ID) -> DataFrame:
-    return lookups.articles_in_journal(catalog_from_tables(spark, tables_dir), venue_id)
+    return lookups.articles_in_journal(catalog_from_tables(spark, tables_dir, NESTING), venue_id)
 
 
 def articles_in_volume(
     spark: SparkSession, tables_dir: str, volume: str = DEMO_VOLUME, venue_id: str = DEMO_VENUE_ID
 ) -> DataFrame:
-    return lookups.articles_in_volume(catalog_from_tables(spark, tables_dir), volume, venue_id)
+    return lookups.articles_in_volume(catalog_from_tables(spark, tables_dir, NESTING), volume, venue_id)
 
 
 def articles_in_issue(
@@ -220,7 +225,7 @@ def articles_in_issue(
     volume: str = DEMO_VOLUME,
     venue_id: str = DEMO_VENUE_ID,
 ) -> DataFrame:
-    return lookups.articles_in_issue(catalog_from_tables(spark, tables_dir), issue, volume, venue_id)
+    return lookups.articles_in_issue(catalog_from_tables(spark, tables_dir, NESTING), issue, volume, venue_id)
 
 
 def venues_by_publisher(spark: SparkSession, tables_dir: str, publisher_id: str = DEMO_PUBLISHER) -> DataFrame:
@@ -232,7 +237,7 @@ def proceedings_by_event(spark: SparkSession, tables_dir: str, text: str = DEMO_
 
 
 def publication_authors(spark: SparkSession, tables_dir: str, doi: str = DEMO_DOI) -> DataFrame:
-    return lookups.publication_authors(catalog_from_tables(spark, tables_dir), doi)
+    return lookups.publication_authors(catalog_from_tables(spark, tables_dir, NESTING), doi)
 
 
 def distinct_publishers(spark: SparkSession, tables_dir: str, dois=DEMO_PUBLISHER_DOIS) -> DataFrame:
@@ -240,13 +245,13 @@ def distinct_publishers(spark: SparkSession, tables_dir: str, dois=DEMO_PUBLISHE
 
 
 def publication_by_doi(spark: SparkSession, tables_dir: str, doi: str = DEMO_DOI) -> DataFrame:
-    return lookups.publication_by_doi(catalog_from_tables(spark, tables_dir), doi)
+    return lookups.publication_by_doi(catalog_from_tables(spark, tables_dir, NESTING), doi)
 
 
 def filter_equals(
     spark: SparkSession, tables_dir: str, publisher_id: str = DEMO_PUBLISHER, type: str = JOURNAL_ARTICLE
 ) -> DataFrame:
-    pubs = catalog_from_tables(spark, tables_dir, materialize=False).publications
+    pubs = catalog_from_tables(spark, tables_dir, materialize=()).publications
     return lookups.filter_equals(pubs, publisher_id=publisher_id, type=type)
 
 
@@ -258,7 +263,7 @@ def citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_cited_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cit.most_cited_publication(catalog_from_tables(spark, tables_dir))
+    return cit.most_cited_publication(catalog_from_tables(spark, tables_dir, NESTING))
 
 
 def most_cited_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,11 +271,11 @@ def most_cited_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_cited_who_and_where(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cit.most_cited_who_and_where(catalog_from_tables(spark, tables_dir))
+    return cit.most_cited_who_and_where(catalog_from_tables(spark, tables_dir, NESTING))
 
 
 def cited_publications(spark: SparkSession, tables_dir: str, roots=DEMO_ROOTS) -> DataFrame:
-    return cit.cited_publications(catalog_from_tables(spark, tables_dir), dois_frame(spark, roots))
+    return cit.cited_publications(catalog_from_tables(spark, tables_dir, NESTING), dois_frame(spark, roots))
 
 
 def citation_closure(spark: SparkSession, tables_dir: str, roots=DEMO_ROOTS, max_depth: int = 2) -> DataFrame:
@@ -286,5 +291,5 @@ def citation_closure_unbounded(spark: SparkSession, tables_dir: str, roots=DEMO_
 def recursive_publication_records(spark: SparkSession, tables_dir: str, depth: int = 2) -> DataFrame:
     from citeweave.operators.records import recursive_records
 
-    rec = recursive_records(catalog_from_tables(spark, tables_dir), depth)
+    rec = recursive_records(catalog_from_tables(spark, tables_dir, NESTING), depth)
     return rec.select("doi", F.to_json("record").alias("record"))

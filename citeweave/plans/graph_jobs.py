@@ -15,7 +15,7 @@ from citeweave.operators import graph
 from citeweave.operators.catalog import Catalog
 from citeweave.operators.federation import federate, source_union
 from citeweave.operators.views import NESTED_COLUMNS, VENUE_KEY, derive_venues, join_null_safe, nested_publications
-from citeweave.plans.catalog_jobs import DEMO_NAME, DEMO_YEAR, catalog_from_tables
+from citeweave.plans.catalog_jobs import DEMO_NAME, DEMO_YEAR, NESTING, catalog_from_tables
 from citeweave.sources.store import (
     ensure_checkpoint_dir,
     new_work_dir,
@@ -37,7 +37,7 @@ def graph_catalog(spark: SparkSession, tables_dir: str) -> Catalog:
 
 def sources(spark: SparkSession, tables_dir: str) -> list[Catalog]:
     """The ranked sources: 1 the relational catalog, 2 the graph catalog."""
-    return [catalog_from_tables(spark, tables_dir), graph_catalog(spark, tables_dir)]
+    return [catalog_from_tables(spark, tables_dir, NESTING), graph_catalog(spark, tables_dir)]
 
 
 # ---------------------------------------------------------------- graph reading
@@ -100,7 +100,7 @@ def _round_trip_expected(cat: Catalog) -> DataFrame:
 def triples_roundtrip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DOIs whose record differs after mapping the catalog to triples and reading it back."""
     ensure_checkpoint_dir(spark)
-    cat = catalog_from_tables(spark, tables_dir)
+    cat = catalog_from_tables(spark, tables_dir, NESTING)
     expected = _round_trip_expected(cat)
     triples = graph.to_triples(cat).checkpoint()
     back = nested_publications(graph.catalog_from_triples(triples, materialize=True)).select(*NESTED_COLUMNS)

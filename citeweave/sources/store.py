@@ -14,6 +14,7 @@ back to a fresh temporary folder.
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 
@@ -64,11 +65,19 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     partition_by = partition_by or {}
     name = _version_name() if prefix is None else f"{prefix}-{uuid.uuid4().hex[:8]}"
     version = f"{root.rstrip('/')}/{name}"
-    for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        if name in partition_by:
-            writer = writer.partitionBy(partition_by[name])
-        writer.parquet(f"{version}/{name}")
+
+    def write(table: str) -> None:
+        writer = tables[table].write.mode("errorifexists")
+        if table in partition_by:
+            writer = writer.partitionBy(partition_by[table])
+        writer.parquet(f"{version}/{table}")
+
+    # The tables are independent jobs; submitting them together lets the
+    # scheduler run their stages side by side. Any failure is raised before
+    # the commit marker is written, so the version stays invisible.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+        for done in [pool.submit(write, t) for t in tables]:
+            done.result()
     spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(
         f"{version}/{COMMIT_MARKER}"
     )
