@@ -146,3 +146,38 @@ def citation_closure_fixpoint(
         frontiers.append(frontier)
     reached = reduce(DataFrame.unionByName, frontiers)
     return reached.select("root_doi", "doi", F.col("depth").cast("int").alias("depth"))
+
+
+def venue_citation_counts(cat: Catalog) -> DataFrame:
+    """Resolved incoming citations summed per derived venue, with its publication count.
+
+    The venue-level ranking (most_cited_venue is the venue of the most-cited
+    publication instead). Counts are aggregated per cited DOI first and then
+    per venue, so a heavily cited DOI is one partial row per task.
+    """
+    per_doi = citation_counts(cat.resolved_citations()).select(F.col("cited_doi").alias("doi"), "citations")
+    pubs = cat.publications.where(F.col("venue_title").isNotNull()).select("doi", *VENUE_KEY)
+    return (
+        pubs.join(per_doi, "doi", "left")
+        .groupBy(*VENUE_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("publications"),
+            F.coalesce(F.sum("citations"), F.lit(0)).cast("bigint").alias("citations"),
+        )
+    )
+
+
+def dangling_references(cat: Catalog) -> DataFrame:
+    """Referenced DOIs that are not loaded, with the number of loaded publications citing each.
+
+    These are the works to load next: an edge from a loaded publication to an
+    unknown DOI waits in the citation table until the cited work arrives.
+    """
+    loaded = cat.publications.select(F.col("doi").alias("citing_doi"))
+    waiting = cat.citations.where(~F.col("resolved")).join(loaded, "citing_doi", "left_semi")
+    cited = cat.publications.select(F.col("doi").alias("cited_doi"))
+    return (
+        waiting.join(cited, "cited_doi", "left_anti")
+        .groupBy("cited_doi")
+        .agg(F.count(F.lit(1)).alias("citing_publications"))
+    )

@@ -293,3 +293,11 @@ def recursive_publication_records(spark: SparkSession, tables_dir: str, depth: i
 
     rec = recursive_records(catalog_from_tables(spark, tables_dir, NESTING), depth)
     return rec.select("doi", F.to_json("record").alias("record"))
+
+
+def venue_citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cit.venue_citation_counts(catalog_from_tables(spark, tables_dir))
+
+
+def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cit.dangling_references(catalog_from_tables(spark, tables_dir))
