@@ -58,7 +58,7 @@ def rows_named_like(rows: DataFrame, text: str) -> DataFrame:
 def people_named_like(cat: Catalog, text: str) -> DataFrame:
     """Person keys whose catalog-wide given or family name contains `text` (NFC, case-insensitive, literal)."""
     people = distinct_persons(cat).select("person_key", "given_name", "family_name")
-    return rows_named_like(people, text).select("person_key").distinct()
+    return rows_named_like(people, text).select("person_key")
 
 
 def publications_by_author_name(cat: Catalog, text: str) -> DataFrame:
@@ -112,7 +112,7 @@ def publication_authors(cat: Catalog, doi: str) -> DataFrame:
 
 def distinct_publishers(cat: Catalog, dois: DataFrame) -> DataFrame:
     """Distinct non-NULL publishers of the given DOIs (a DataFrame with column doi)."""
-    pubs = cat.publications.join(dois.select("doi").distinct(), "doi", "left_semi")
+    pubs = cat.publications.join(dois.select("doi"), "doi", "left_semi")
     ids = pubs.where(F.col("publisher_id").isNotNull()).select("publisher_id").distinct()
     return ids.join(cat.publishers, "publisher_id", "left").select("publisher_id", "name")
 

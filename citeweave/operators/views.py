@@ -63,10 +63,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols, how: str = "inner")
 
 
 def restrict(df: DataFrame, dois: DataFrame | None, col: str = "doi") -> DataFrame:
+    """Rows of `df` whose `col` is among the `doi` values of `dois` (a semi-join; repeats are harmless)."""
     if dois is None:
         return df
-    keys = dois.select(F.col("doi").alias(col)).distinct()
-    return df.join(keys, col, "left_semi")
+    return df.join(dois.select(F.col("doi").alias(col)), col, "left_semi")
+
+
+def selected_keys(dois: DataFrame) -> DataFrame:
+    """The distinct selected DOIs, computed once and saved as a reliable checkpoint.
+
+    A nested lookup restricts every child table by its selection; saving the
+    selection keeps an expensive one (a name search, a filter on exploded
+    lists) from being recomputed for each child.
+    """
+    from citeweave.sources.store import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(dois.sparkSession)
+    return dois.select("doi").distinct().checkpoint()
 
 
 # ---------------------------------------------------------------- people
@@ -80,7 +93,7 @@ def distinct_persons(cat: Catalog, person_keys: DataFrame | None = None) -> Data
     """
     a = cat.authorships
     if person_keys is not None:
-        a = a.join(person_keys.select("person_key").distinct(), "person_key", "left_semi")
+        a = a.join(person_keys.select("person_key"), "person_key", "left_semi")
     return a.groupBy("person_key").agg(
         F.max("orcid").alias("orcid"),
         F.max(F.struct("family_name", "given_name")).alias("n"),
@@ -177,6 +190,8 @@ def nested_publications(cat: Catalog, dois: DataFrame | None = None) -> DataFram
     venue_ids, authors ('orcid,family,given') and cites (resolved cited DOIs)
     are sorted distinct lists joined with ';'.
     """
+    if dois is not None:
+        dois = selected_keys(dois)
     pubs = with_publisher_name(restrict(cat.publications, dois), cat)
     ids = (
         restrict(cat.venue_ids, dois)

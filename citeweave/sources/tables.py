@@ -70,7 +70,7 @@ class Uploads:
 
     def restrict(self, upload_ids: DataFrame) -> "Uploads":
         """Keep only rows of the given uploads (a DataFrame with column upload_id)."""
-        ids = upload_ids.select("upload_id").distinct()
+        ids = upload_ids.select("upload_id")
 
         def keep(df: DataFrame) -> DataFrame:
             return df.join(ids, "upload_id", "left_semi")
