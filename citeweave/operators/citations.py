@@ -77,9 +77,6 @@ def most_cited_who_and_where(cat: Catalog) -> DataFrame:
     )
 
 
-def roots_frame(spark: SparkSession, dois: list[str]) -> DataFrame:
-    return spark.createDataFrame([(d,) for d in dois], "doi string")
-
 
 def cited_publications(cat: Catalog, roots: DataFrame) -> DataFrame:
     """Full records of everything each root cites directly, one row per (root_doi, doi)."""

@@ -30,7 +30,7 @@ from citeweave.functions.text import blank_to_null
 from citeweave.operators.catalog import current_authorships, current_publications
 from citeweave.operators.loading import merge_publications, winning_lists
 from citeweave.operators.uploads import quarantine
-from citeweave.sources.store import COMMIT_MARKER, current_version, read_version, write_version
+from citeweave.sources.store import current_version, read_version, write_version
 
 LINES = "lines"
 QUARANTINE = "quarantine"
