@@ -77,15 +77,25 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def top_values(counts: DataFrame, k: int = 5) -> DataFrame:
+def top_values(counts: DataFrame, k: int = 5, buckets: int = 64) -> DataFrame:
     """The first k values per column by n descending, ties to the lower value; rank 1..k.
 
-    Input is a frequency table (one row per distinct value), so each column's
-    window holds its distinct values only.
+    Input is a frequency table (one row per distinct value). Ranking runs in two
+    phases so that no task holds all distinct values of a column: first the top
+    k within each hash bucket of values, then the top k among those
+    candidates (at most k x buckets rows per column).
     """
-    w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
+    order = [F.desc("n"), F.asc("value")]
+    bucket = F.pmod(F.xxhash64("value"), F.lit(buckets))
+    local = Window.partitionBy("column", "_bucket").orderBy(*order)
+    candidates = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_local", F.row_number().over(local))
+        .where(F.col("_local") <= k)
+    )
+    final = Window.partitionBy("column").orderBy(*order)
     return (
-        counts.withColumn("rank", F.row_number().over(w))
+        candidates.withColumn("rank", F.row_number().over(final))
         .where(F.col("rank") <= k)
         .select("column", F.col("rank").cast("int").alias("rank"), "value", "n")
     )
