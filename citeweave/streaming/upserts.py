@@ -41,22 +41,43 @@ def _batch_prefix(batch_id: int) -> str:
 
 
 class VersionedState:
-    """A folder of committed versions, one per micro-batch, each holding the same set of tables."""
+    """A folder of committed versions, one per micro-batch, each holding the same set of tables.
+
+    Batch ids grow by one and versions are committed in batch order, so a batch
+    is committed exactly when the newest committed version's batch id is at
+    least its id. The folder is listed once, when the sink first needs it;
+    afterwards the sink tracks its own commits.
+    """
 
     def __init__(self, root: str, tables: list[str], partition_by: dict[str, str] | None = None):
         self.root = root.rstrip("/")
         self.tables = list(tables)
         self.partition_by = partition_by or {}
+        self._version: str | None = None
+        self._listed = False
+
+    def _newest(self, spark: SparkSession) -> str | None:
+        if not self._listed:
+            self._version = current_version(spark, self.root, "b*")
+            self._listed = True
+        return self._version
+
+    @staticmethod
+    def _batch_of(version: str) -> int:
+        return int(version.rstrip("/").rsplit("/", 1)[-1][1:13])
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return current_version(spark, self.root, _batch_prefix(batch_id) + "-*") is not None
+        newest = self._newest(spark)
+        return newest is not None and self._batch_of(newest) >= batch_id
 
     def latest(self, spark: SparkSession) -> dict[str, DataFrame] | None:
-        version = current_version(spark, self.root, "b*")
+        version = self._newest(spark)
         return None if version is None else read_version(spark, version, self.tables)
 
     def commit(self, spark: SparkSession, batch_id: int, tables: dict[str, DataFrame]) -> str:
-        return write_version(spark, self.root, tables, self.partition_by, _batch_prefix(batch_id))
+        self._version = write_version(spark, self.root, tables, self.partition_by, _batch_prefix(batch_id))
+        self._listed = True
+        return self._version
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
