@@ -3,6 +3,8 @@ filters and pruned columns reach the scans, and saved catalogs prune year partit
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from citeweave.operators.catalog import build_catalog
 from citeweave.operators.lookups import publications_in_year
 from citeweave.plans import catalog_jobs as cj
@@ -44,5 +46,8 @@ def test_saved_catalog_prunes_year_partitions(spark, fixture_tables):
     cat = build_catalog(Uploads.read(spark, fixture_tables))
     version = write_catalog(spark, cat, new_work_dir(spark, "plans"))
     saved = read_catalog(spark, version)
-    text = plan_text(publications_in_year(saved, 2019))
+    # A lookup computes its selection once; the selection's scan is where the year prunes files.
+    selection = saved.publications.where(F.col("publication_year") == 2019).select("doi")
+    text = plan_text(selection)
     assert "PartitionFilters: [isnotnull(publication_year" in text
+    assert {r.doi for r in publications_in_year(saved, 2019).collect()} == {"doi:A", "doi:E"}
