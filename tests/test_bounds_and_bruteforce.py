@@ -61,3 +61,21 @@ def test_approx_quartiles_within_one_percent_rank(spark, small_tables):
         ranks = [i for i, y in enumerate(years, start=1) if y == value]
         assert ranks, value
         assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_top_values_on_a_large_vocabulary_equals_sorting(spark, small_tables):
+    from collections import Counter
+
+    from citeweave.operators import profile
+    from citeweave.plans import catalog_jobs
+
+    mentions = catalog_jobs.flatten_authors(spark, small_tables)
+    counts = profile.value_counts(mentions, ["family", "given"])
+    got = sorted((r.column, r.rank, r.value, r.n) for r in profile.top_values(counts, 7, buckets=16).collect())
+    rows = mentions.select("family", "given").collect()
+    want = []
+    for col in ("family", "given"):
+        freq = Counter(getattr(r, col) for r in rows if getattr(r, col) is not None)
+        ranked = sorted(freq.items(), key=lambda kv: (-kv[1], kv[0]))[:7]
+        want += [(col, i, v, n) for i, (v, n) in enumerate(ranked, start=1)]
+    assert got == sorted(want)
