@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections import deque
 
+import pytest
+
 from citeweave.plans import catalog_jobs as cj
 from citeweave.plans import profile_jobs as pj
 from citeweave.plans.sql import reference_sql
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
+
+FOLDERS = ["sf0.001", "odd"]
 
 CLOSURE_ROOTS = ("doi:10.1000/j.000000000", "doi:10.8919/c.000000001", "doi:10.8757/x.000000003")
 
@@ -27,14 +31,18 @@ def bfs(edges: list[tuple[str, str]], root: str) -> dict[str, int]:
     return seen
 
 
-def test_unbounded_closure_equals_breadth_first_search(spark, small_tables):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unbounded_closure_equals_breadth_first_search(spark, folder):
+    small_tables = data_dir(folder)
     edges = duck(small_tables).execute(reference_sql("resolved_citations")).fetchall()
     want = sorted((r, d, depth) for r in CLOSURE_ROOTS for d, depth in bfs(edges, r).items())
     got = sorted(tuple(x) for x in cj.citation_closure_unbounded(spark, small_tables).collect())
     assert got == want
 
 
-def test_approx_distinct_within_five_percent(spark, small_tables):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_distinct_within_five_percent(spark, folder):
+    small_tables = data_dir(folder)
     got = {r.column: r.approx_distinct for r in pj.approx_distinct_profile(spark, small_tables).collect()}
     con = duck(small_tables)
     for col, est in got.items():
@@ -48,7 +56,9 @@ def open_base() -> str:
     return reference_sql("typed_publication_rows").split("with\n", 1)[1].rsplit("select * from typed_lines", 1)[0]
 
 
-def test_approx_quartiles_within_one_percent_rank(spark, small_tables):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_quartiles_within_one_percent_rank(spark, folder):
+    small_tables = data_dir(folder)
     row = pj.approx_year_quartiles(spark, small_tables).first()
     years = sorted(
         y for (y,) in duck(small_tables).execute(
