@@ -59,6 +59,14 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+_BROADCAST_RULES = 100_000
+
+
+def _to_tasks(rules: DataFrame, n: int) -> DataFrame:
+    """A table made from `n` rules, sent to every task unless they are very many."""
+    return F.broadcast(rules) if n <= _BROADCAST_RULES else rules
+
+
 def judge_urls(pages: DataFrame, site_rules: list[UrlRule], general_rules: list[UrlRule], default: str = "allow",
                page_id: str = "page_id", url: str = "url") -> DataFrame:
     """One row per page: page_id, host, path, rule and verdict.
@@ -77,7 +85,7 @@ def judge_urls(pages: DataFrame, site_rules: list[UrlRule], general_rules: list[
         .withColumn("tokens", F.array_distinct(F.split("address", _SEPARATOR)))
     )
     literal = spark.createDataFrame([(k, t) for k, r in enumerate(ranked) for t in set(r.tokens)], "rank int, token string")
-    wanted = literal.select("token").distinct()
+    wanted = _to_tasks(literal.select("token").distinct(), len(ranked))
     seen = rows.select(F.explode("tokens").alias("token")).join(wanted, "token").groupBy("token").count()
     count_of = {r["token"]: r["count"] for r in seen.collect()}  # at most one row per token of a rule
     index = spark.createDataFrame(
@@ -85,10 +93,10 @@ def judge_urls(pages: DataFrame, site_rules: list[UrlRule], general_rules: list[
         "rank int, token string, pattern string")
     best = (
         rows.withColumn("token", F.explode("tokens"))
-        .join(index, "token", "left")
+        .join(_to_tasks(index, len(ranked)), "token", "left")
         .withColumn("fits", F.when(F.expr("address rlike pattern"), F.col("rank")))
         .groupBy("row", "page_id", "host", "path")
         .agg(F.max("fits").alias("rank"))
     )
     outcome = spark.createDataFrame([(k, r.name, r.verdict) for k, r in enumerate(ranked)], "rank int, rule string, verdict string")
-    return best.join(outcome, "rank", "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    return best.join(_to_tasks(outcome, len(ranked)), "rank", "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
