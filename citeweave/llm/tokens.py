@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -55,12 +56,17 @@ class PartEncoder:
         self.model = Tokenizer.from_file(path).model
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _part_ids(self, part: str) -> bytes:
-        ids: list[int] = []
+        found = []
         for piece in _PIECES.findall(part):
-            ids += [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, "<u4").tobytes()
+            ids = self.pieces.get(piece)
+            if ids is None:
+                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+                ids = self.pieces[piece] = array("I", [t.id for t in tokens]).tobytes()
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin (one more entry than texts)."""
@@ -68,8 +74,9 @@ class PartEncoder:
         coded = parts.dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)
         known, found = self.known, []
-        if len(known) > _CACHED_PARTS:
-            known.clear()
+        for cache in (known, self.pieces):
+            if len(cache) > _CACHED_PARTS:
+                cache.clear()
         for part in coded.dictionary.to_pylist():
             ids = known.get(part)
             if ids is None:
