@@ -1,4 +1,4 @@
-"""Connected components of a link table, and tables saved between steps."""
+"""Connected components of a link table, tables saved between steps, and rows picked by a list of ids."""
 
 from __future__ import annotations
 
@@ -18,6 +18,20 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+#: An id table of at most so many rows (a few dozen MB in memory) goes to every task.
+_BROADCAST_IDS = 1_000_000
+
+
+def rows_with_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows whose key is in the one column of `ids`; a null finds nulls.
+
+    Few ids are sent to the rows, so that wide rows aren't shuffled; many are joined.
+    """
+    ids = saved(ids.toDF("__wanted"), "wanted-ids")
+    few = ids.count() <= _BROADCAST_IDS
+    return rows.join(F.broadcast(ids) if few else ids, rows[key].eqNullSafe(ids["__wanted"]), "left_semi")
+
+
 def _is_empty(frame: DataFrame) -> bool:
     return not frame.limit(1).count()
 

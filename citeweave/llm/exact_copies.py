@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.sources.store import new_work_dir
+from citeweave.llm.components import rows_with_ids, saved
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -32,7 +32,6 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Columns: doc_id, keep_id, group_size, kept, text_sha256.
     """
-    spark = docs.sparkSession
     plain = normalized(F.col(text))
     rows = docs.select(F.col(doc_id).alias("doc_id"), plain.alias("plain"), F.char_length(F.coalesce(F.col(text), F.lit(""))).alias("size"))
     hashed = rows.withColumn("hash", F.unhex(F.md5("plain")))
@@ -41,9 +40,7 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .agg(F.count(F.lit(1)).alias("group_size"), F.min(F.struct((-F.col("size")).alias("size"), F.col("doc_id").isNull().alias("no_id"), "doc_id")).alias("first"))
         .select("hash", "group_size", F.col("first.doc_id").alias("keep_id"), F.sha2("plain", 256).alias("text_sha256"))
     )
-    folder = new_work_dir(spark, "copy-groups")
-    groups.write.parquet(folder)
-    groups = spark.read.schema(groups.schema).parquet(folder)
+    groups = saved(groups, "copy-groups")
     shared = groups.groupBy("hash").count().where("count > 1").limit(1).count()
     if shared:  # two texts with one hash: tell them apart by a second digest of their bytes
         keyed = hashed.select("doc_id", "hash", F.sha2("plain", 256).alias("text_sha256"))
@@ -55,5 +52,4 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = copy_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(kept, docs[doc_id].eqNullSafe(kept["__kept_id"]), "left_semi")
+    return rows_with_ids(docs, doc_id, copy_groups(docs, doc_id, text).where("kept").select("doc_id").distinct())

@@ -8,18 +8,22 @@ threshold. The join avoids comparing all pairs:
    among its first ones. How many first ones are enough follows from the set's size
    (the prefix bound); for large sets a few dozen are, because the order is random:
    less than one link in 10^11 would share under `_LEAST_SHARED` of them.
-2. Groups. Each set is compared with the smallest id that shares its sketch shingles.
-   Sets linked in this way form groups, so thousands of copies cost one comparison each.
+2. Groups. Each set joins the group of the set with the smallest id that shares most of its
+   sketch, and is compared with that set. So thousands of copies cost one comparison each.
+   The few sets of a group that are not linked with most others yet are compared with all of it.
 3. Matrix. The sketch shingles of a group's members, taken together, are the group's
    row. A set of another group can only link to a member if it has enough shingles in that
    row. Only groups that pass are opened, and their members compared.
 
+Large groups are compared in blocks, and a set reports one link per component and block.
+
 Equal sets are one set throughout. All comparisons are of whole shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import SHINGLE_WORDS, mix, shingle_sets, signed, text_blocks
-from citeweave.llm.components import component_roots, saved
+from citeweave.llm.components import component_roots, rows_with_ids, saved
 
 _CERTAINTY = 40.0  # minus the logarithm of the chance that a link shares no sketch shingle
 _LEAST_SHARED = 5
 _COMMON = 4  # times that a shingle must be seen in one run of _RUN shingles to be a candidate for the common ones
 _RUN = 4_000_000
+_BLOCK = 64  # sets that are compared with as many others at once
 _MOST_COMMON = 1 << 18  # the order of the others is by hash alone; this affects speed, not results
 
 
@@ -115,32 +120,87 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def _shingles_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, shingles): the whole shingle sets of some documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             found = [s.tobytes() for s in shingle_sets(block.column("text"), words)]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
+    return saved(rows_with_ids(docs, "doc_id", ids).mapInArrow(read, "id bigint, shingles binary"), "shingle-sets")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").mapInArrow(read, "id bigint, shingles binary"), "shingle-sets")
+    sets = _shingles_of(docs, pairs.select(F.explode(F.array("a", "b"))).distinct(), words)
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
     return joined.select("a", "b", "one", "other").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _block_links(block: list[dict], others: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """For each set of a block, the first of the others that it links with in each component."""
+    mine, theirs = ([np.frombuffer(x["shingles"], np.uint64) for x in b] for b in (block, others))
+    pool = np.concatenate(theirs)
+    owner = np.repeat(np.arange(len(theirs)), [len(t) for t in theirs])
+    order = np.argsort(pool, kind="stable")
+    pool, owner, sizes = pool[order], owner[order], np.array([len(t) for t in theirs])
+    component = np.array([x["component"] for x in others])
+    for x, found in zip(block, mine, strict=True):
+        low, high = np.searchsorted(pool, found), np.searchsorted(pool, found, side="right")
+        n = high - low
+        at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        common = np.bincount(owner[at], minlength=len(sizes))
+        linked = np.flatnonzero(100 * common >= percent * (len(found) + sizes - common))
+        for k in linked[np.unique(component[linked], return_index=True)[1]]:
+            if others[k]["component"] != x["component"]:
+                yield x["id"], others[k]["id"]
+
+
+def _links_into(passed: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) of sets with members of groups; `passed` has (id, component, group), `members` as well."""
+    wanted = members.join(passed.select("group").distinct(), "group", "left_semi")
+    sets = _shingles_of(docs, passed.select("id").union(wanted.select("id")).distinct(), words)
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        numbered = rows.join(rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks")), "group")
+        numbered = numbered.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        return numbered.join(sets, "id").groupBy("group", "block").agg(F.collect_list(F.struct("id", "component", "shingles")).alias(name))  # about _BLOCK sets each
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                links = list(_block_links(batch.column("one")[k].as_py(), batch.column("other")[k].as_py(), percent))
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    meeting = blocks(passed, "one").drop("block").join(blocks(wanted, "other").drop("block"), "group")
+    return meeting.select("one", "other").mapInArrow(compare, "a bigint, b bigint")
+
+
+def _members(sets: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Each set with its group, the number of members of that group, and the component it is linked into so far."""
+    sizes = groups.groupBy("root").count().select(F.col("root").alias("group"), (F.col("count") + 1).alias("members"))
+    member = (
+        sets.select("id", "whole")
+        .join(groups.select(F.col("node").alias("id"), F.col("root").alias("group")), "id", "left")
+        .join(components.select(F.col("node").alias("id"), F.col("root").alias("component")), "id", "left")
+        .select("id", "whole", F.coalesce("group", "id").alias("group"), F.coalesce("component", "id").alias("component"))
+    )
+    return saved(member.join(sizes, "group", "left").select("id", "whole", "group", "component", F.coalesce("members", F.lit(1)).alias("members")), "members")
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest id reachable by links, itself included).
 
@@ -160,34 +220,41 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WO
     first = saved(postings.groupBy("token").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").select("token", "b"), "first-sets")
     shared = postings.join(first, "token").where("id != b").groupBy("id", "b").count()
     nearest = shared.groupBy("id").agg(F.max(F.struct("count", (-F.col("b")).alias("b"))).alias("best")).select(F.col("id").alias("a"), (-F.col("best.b")).alias("b"))
-    links = saved(_linked(saved(_plausible(nearest, sets, percent), "pairs"), docs, words, percent), "links")
-    groups = component_roots(links, "a", "b")
-
-    # Matrix: a row of sketch shingles per group; sets of smaller groups look for rows that they could link into.
-    sizes = groups.groupBy("root").count().select(F.col("root").alias("group"), F.col("count").alias("members"))
-    member = sets.select("id", "whole").join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "whole", F.coalesce("root", "id").alias("group"))
-    member = saved(member.join(sizes, "group", "left").select("id", "whole", "group", F.coalesce("members", F.lit(0)).alias("members")), "members")
+    nearest = saved(_plausible(nearest, sets, percent), "pairs")
+    links = saved(_linked(nearest, docs, words, percent), "links")
+    member = _members(sets, component_roots(nearest, "a", "b"), component_roots(links, "a", "b"))
+    found = [links]
+    parts = member.groupBy("group", "members", "component").count()
+    main = parts.where("members > 2").groupBy("group").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    apart = saved(member.join(main.where("parts > 1"), "group").where("component != main.component").select("id", "component", "group"), "apart")
+    if apart.limit(1).count():
+        found.append(_links_into(apart, member.select("id", "component", "group"), docs, words, percent))
+
+    # Matrix: the sketch shingles of each group; sets of smaller groups look for the rows that they could link into.
     entries = saved(postings.join(first.select("token"), "token", "left_semi").join(member, "id"), "matrix-entries")
     matrix = entries.groupBy("token", "group", "members").agg(F.max("whole").alias("any_whole"))
-    open_tokens = saved(matrix.groupBy("token").count().where("count > 1").select("token"), "open-tokens")
-    rows = matrix.join(open_tokens, "token", "left_semi").select("token", F.col("group").alias("other"), F.col("members").alias("others"), "any_whole")
-    passed = (
-        entries.join(open_tokens, "token", "left_semi").join(rows, "token")
+    several = saved(matrix.groupBy("token").count().where("count > 1").select("token"), "open-tokens")
+    rows = matrix.join(several, "token", "left_semi").select("token", F.col("group").alias("other"), F.col("members").alias("others"), "any_whole")
+    passed = saved(
+        entries.join(several, "token", "left_semi").join(rows, "token")
         .where("others > members or (others = members and other < group)")
-        .groupBy("id", "other").agg(F.count(F.lit(1)).alias("hits"), F.max(F.col("whole") | F.col("any_whole")).alias("exact"))
+        .groupBy("id", "component", "other", "others").agg(F.count(F.lit(1)).alias("hits"), F.max(F.col("whole") | F.col("any_whole")).alias("exact"))
         .where(F.col("exact") | (F.col("hits") >= _LEAST_SHARED))
-    )
-    opened = passed.select(F.col("id").alias("a"), F.col("other").alias("group")).join(member.select("group", F.col("id").alias("b")), "group").select("a", "b")
-    more = saved(_plausible(opened, sets, percent), "pairs")
+        .select("id", "component", F.col("other").alias("group"), "others"), "passed-groups")
+    opened = passed.where(F.col("others") <= _BLOCK).select(F.col("id").alias("a"), "group").join(member.select("group", F.col("id").alias("b")), "group")
+    more = saved(_plausible(opened.select("a", "b"), sets, percent), "pairs")
     if more.limit(1).count():
-        links = links.unionByName(_linked(more, docs, words, percent))
-        groups = component_roots(links, "a", "b")
+        found.append(_linked(more, docs, words, percent))
+    large = passed.where(F.col("others") > _BLOCK).select("id", "component", "group")
+    if large.limit(1).count():
+        found.append(_links_into(large, member.select("id", "component", "group"), docs, words, percent))
+    groups = component_roots(reduce(DataFrame.unionByName, found), "a", "b")
     named = equal.join(groups.withColumnRenamed("node", "id"), "id", "left").select("digest", "size", F.coalesce("root", "id").alias("component_id"))
     return sketches.select("doc_id", "size", "digest").join(named.withColumnRenamed("size", "__size"), "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their component."""
-    kept = near_copy_groups(docs, percent, doc_id=doc_id, text=text).where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(kept, docs[doc_id] == kept["__kept_id"], "left_semi")
+    """The documents, with all their columns, that have the smallest id of their component, and those without an id."""
+    kept = near_copy_groups(docs, percent, doc_id=doc_id, text=text).where("doc_id = component_id").select("doc_id").distinct()
+    return rows_with_ids(docs, doc_id, kept.union(docs.sparkSession.createDataFrame([(None,)], "doc_id bigint")))

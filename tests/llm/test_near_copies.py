@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from citeweave.llm import embedding_copies
+from citeweave.llm import embedding_copies, near_copies
 from citeweave.llm.near_copies import near_copy_groups, one_of_each_group
 from tests.conftest import data_dir
 from tests.llm.conftest import random_text
@@ -124,3 +124,17 @@ def test_no_embeddings(spark):
     assert embedding_copies.near_copies(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
     unusable = spark.createDataFrame([(3, None)], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in embedding_copies.near_copies(unusable).collect()] == [(3, 0, 3, True)]
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up edits of one text: a large group, and sets that link with few of its members."""
+    monkeypatch.setattr(near_copies, "_BLOCK", 4)
+    rng = random.Random(11)
+    base, rows = random_text(rng, 120).split(" "), []
+    for k in range(150):
+        text = list(base)
+        for _ in range(rng.choice([1, 1, 2, 3, 4])):
+            text[rng.randrange(len(text))] = random_text(rng, 1)
+        rows.append((k * 37 % 150, " ".join(text)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    assert sorted(map(tuple, near_copy_groups(table).collect())) == expected(rows)
