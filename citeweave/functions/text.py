@@ -22,7 +22,7 @@ BLANK = r"^\s*$"
 # Surrounding white space removed by `trim_to_null`.
 EDGE_SPACE = r"^\s+|\s+$"
 # Issue, volume and chapter labels written as an integer with a '.0' tail.
-DOT_ZERO_LABEL = r"^(\d+)\.0$"
+DOT_ZERO_LABEL = r"^(\d+)\.0\z"
 
 JOURNAL_ARTICLE = "journal-article"
 BOOK_CHAPTER = "book-chapter"

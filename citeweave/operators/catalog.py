@@ -59,11 +59,15 @@ TABLE_NAMES = tuple(TABLE_KEYS)
 
 @dataclass(frozen=True)
 class Catalog:
+    """The five tables. `loaded_edges`, where given, has (citing_doi, cited_doi) of all loaded citing
+    publications before the cited ones are looked up, so that counts need not look each edge up."""
+
     publications: DataFrame
     authorships: DataFrame
     venue_ids: DataFrame
     citations: DataFrame
     publishers: DataFrame
+    loaded_edges: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -159,12 +163,10 @@ def current_venue_ids(venue_id_lists: DataFrame, publications: DataFrame | None)
     )
 
 
-def current_citations(reference_lists: DataFrame, publications: DataFrame) -> DataFrame:
-    """Distinct edges of the current reference lists, dangling ones included.
+def current_edges(reference_lists: DataFrame, publications: DataFrame) -> DataFrame:
+    """Distinct (citing_doi, cited_doi, citing_loaded) of the current reference lists.
 
-    The citing side is checked against the loaded DOIs before the explode (one row
-    per list); the cited side is checked per edge. A heavily cited DOI is a hot
-    key of that second join; adaptive execution splits its skewed partition.
+    The citing side is checked against the loaded DOIs before the explode (one row per list).
     """
     lists = current_lists(reference_lists, "cited_dois")
     citing = publications.select(F.col("doi").alias("_citing"))
@@ -173,12 +175,20 @@ def current_citations(reference_lists: DataFrame, publications: DataFrame) -> Da
         "cited_dois",
         F.col("_citing").isNotNull().alias("citing_loaded"),
     )
-    edges = (
+    return (
         lists.select("citing_doi", "citing_loaded", F.explode("cited_dois").alias("raw"))
         .select("citing_doi", "citing_loaded", trim_to_null("raw").alias("cited_doi"))
         .where(F.col("cited_doi").isNotNull())
         .dropDuplicates(["citing_doi", "cited_doi"])
     )
+
+
+def current_citations(edges: DataFrame, publications: DataFrame) -> DataFrame:
+    """All edges, dangling ones included; those whose both ends are loaded are resolved.
+
+    A heavily cited DOI is a hot key of this join. Jobs that only count use
+    `Catalog.loaded_edges`, which are aggregated before any join.
+    """
     cited = publications.select(F.col("doi").alias("_cited"))
     return edges.join(cited, F.col("cited_doi") == F.col("_cited"), "left").select(
         "citing_doi",
@@ -221,12 +231,15 @@ def build_catalog(uploads: Uploads, materialize=()) -> Catalog:
         ensure_checkpoint_dir(pubs.sparkSession)
     if "publications" in wanted:
         pubs = pubs.checkpoint()
+    edges = current_edges(uploads.reference_lists, pubs)
+    loaded_edges = edges.where("citing_loaded").select("citing_doi", "cited_doi")
     cat = Catalog(
         publications=pubs,
         authorships=current_authorships(uploads.author_lists, pubs),
         venue_ids=current_venue_ids(uploads.venue_id_lists, pubs),
-        citations=current_citations(uploads.reference_lists, pubs),
+        citations=current_citations(edges, pubs),
         publishers=current_publishers(uploads.publisher_entries),
+        loaded_edges=loaded_edges,
     )
     later = [n for n in TABLE_NAMES if n in wanted and n != "publications"]
     if not later:
@@ -234,4 +247,4 @@ def build_catalog(uploads: Uploads, materialize=()) -> Catalog:
     tables = cat.tables()
     for n in later:
         tables[n] = tables[n].checkpoint()
-    return Catalog(**tables)
+    return Catalog(**tables, loaded_edges=loaded_edges)

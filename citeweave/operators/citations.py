@@ -32,25 +32,41 @@ from citeweave.operators.views import (
 from citeweave.sources.store import ensure_checkpoint_dir
 
 
-def citation_counts(edges: DataFrame) -> DataFrame:
+def counts_of(edges: DataFrame) -> DataFrame:
     """Incoming citations per cited DOI over distinct (citing_doi, cited_doi) edges."""
     return edges.groupBy("cited_doi").agg(F.count("*").alias("citations"))
 
 
-def most_cited(edges: DataFrame) -> DataFrame:
-    """The one (cited_doi, citations) with most citations, ties to the lowest DOI."""
-    return citation_counts(edges).orderBy(F.desc("citations"), F.asc("cited_doi")).limit(1)
+def citation_counts(cat: Catalog) -> DataFrame:
+    """Resolved incoming citations per cited publication.
+
+    Edges are counted before the cited publication is looked up, so one that a large
+    share of all edges point at is a single row by then.
+    """
+    if cat.loaded_edges is None:
+        return counts_of(cat.resolved_citations())
+    loaded = cat.publications.select(F.col("doi").alias("cited_doi"))
+    return counts_of(cat.loaded_edges).join(loaded, "cited_doi", "left_semi")
+
+
+def most_cited(cat: Catalog) -> DataFrame:
+    """The one (doi, citations) with most citations, ties to the lowest DOI; no rows when nothing is cited.
+
+    It is computed here, once, so the plans that use it filter by a known DOI.
+    """
+    best = citation_counts(cat).orderBy(F.desc("citations"), F.asc("cited_doi")).limit(1).collect()
+    return cat.publications.sparkSession.createDataFrame([tuple(r) for r in best], "doi string, citations bigint")
 
 
 def most_cited_publication(cat: Catalog) -> DataFrame:
     """The winner's nested record plus its citation count; no rows when nothing is cited."""
-    top = most_cited(cat.resolved_citations()).select(F.col("cited_doi").alias("doi"), "citations")
+    top = most_cited(cat)
     return nested_publications(cat, top).join(top, "doi").select(*NESTED_COLUMNS, "citations")
 
 
 def most_cited_venue(cat: Catalog) -> DataFrame:
     """The venue of the most-cited publication (citations are not summed per venue)."""
-    top = most_cited(cat.resolved_citations()).select(F.col("cited_doi").alias("doi"))
+    top = most_cited(cat)
     winner = cat.publications.join(top, "doi", "left_semi").where(F.col("venue_title").isNotNull())
     key = winner.select(*VENUE_KEY)
     venue_pubs = join_null_safe(cat.publications, key, VENUE_KEY, "left_semi")
@@ -59,7 +75,7 @@ def most_cited_venue(cat: Catalog) -> DataFrame:
 
 def most_cited_who_and_where(cat: Catalog) -> DataFrame:
     """The most-cited publication, one row per author (a NULL row without), and its publisher."""
-    top = most_cited(cat.resolved_citations()).select(F.col("cited_doi").alias("doi"), "citations")
+    top = most_cited(cat)
     pub = with_publisher_name(cat.publications.join(top, "doi"), cat).select(
         "doi", "title", "citations", "publisher_id", "publisher_name"
     )
@@ -152,7 +168,7 @@ def venue_citation_counts(cat: Catalog) -> DataFrame:
     publication instead). Counts are aggregated per cited DOI first and then
     per venue, so a heavily cited DOI is one partial row per task.
     """
-    per_doi = citation_counts(cat.resolved_citations()).select(F.col("cited_doi").alias("doi"), "citations")
+    per_doi = citation_counts(cat).select(F.col("cited_doi").alias("doi"), "citations")
     pubs = cat.publications.where(F.col("venue_title").isNotNull()).select("doi", *VENUE_KEY)
     return (
         pubs.join(per_doi, "doi", "left")
@@ -170,11 +186,16 @@ def dangling_references(cat: Catalog) -> DataFrame:
     These are the works to load next: an edge from a loaded publication to an
     unknown DOI waits in the citation table until the cited work arrives.
     """
-    loaded = cat.publications.select(F.col("doi").alias("citing_doi"))
-    waiting = cat.citations.where(~F.col("resolved")).join(loaded, "citing_doi", "left_semi")
-    cited = cat.publications.select(F.col("doi").alias("cited_doi"))
-    return (
-        waiting.join(cited, "cited_doi", "left_anti")
-        .groupBy("cited_doi")
-        .agg(F.count(F.lit(1)).alias("citing_publications"))
-    )
+    edges = cat.loaded_edges
+    if edges is None:
+        loaded = cat.publications.select(F.col("doi").alias("citing_doi"))
+        edges = cat.citations.where(~F.col("resolved")).join(loaded, "citing_doi", "left_semi")
+    known = cat.publications.select(F.col("doi").alias("cited_doi"))
+    counts = counts_of(edges).select("cited_doi", F.col("citations").alias("citing_publications"))
+    return counts.join(known, "cited_doi", "left_anti")
+
+
+def citation_counts_by_year(cat: Catalog) -> DataFrame:
+    """Resolved citations received per publication year and type of the cited work."""
+    works = cat.publications.select(F.col("doi").alias("cited_doi"), "publication_year", "type")
+    return citation_counts(cat).join(works, "cited_doi").groupBy("publication_year", "type").agg(F.sum("citations").alias("citations"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.keys import entity_id
 from citeweave.functions.text import BOOK_CHAPTER, JOURNAL_ARTICLE, PROCEEDINGS_PAPER
 from citeweave.operators.catalog import Catalog
-from citeweave.operators.views import VENUE_KEY, derive_venues, distinct_persons, joined_sorted_set
+from citeweave.operators.views import VENUE_KEY, distinct_persons, joined_sorted_set
 
 # Vocabulary of the graph form: RDF type predicate, schema.org terms and XSD datatypes.
 RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
@@ -93,26 +93,44 @@ def _mapping(mapping: dict[str, str], c: Column) -> Column:
 
 
 def graph_nodes(triples: DataFrame) -> DataFrame:
-    """One row per subject with its class and single-valued attributes as columns.
+    """One row per subject with its classes and single-valued attributes as columns.
 
-    Multi-valued attributes (a venue's identifiers, links to authors and cited
-    works) are read separately as edge tables. When a single-valued predicate
+    A subject can have several types: `publication_class` and `venue_class` are the
+    least of its types of that kind, and `organization` tells whether it is one.
+    Multi-valued attributes (identifiers of publications and venues, links to authors
+    and cited works) are read separately as edge tables. When a single-valued predicate
     repeats, the least value is taken so the result is deterministic.
     """
     p, o = F.col("predicate"), F.col("object")
-    aggs = [F.min(F.when(p == RDF_TYPE, o)).alias("cls")]
+    typed = p == RDF_TYPE
+    aggs = [
+        F.min(F.when(typed & o.isin(list(PUBLICATION_CLASSES)), o)).alias("publication_class"),
+        F.min(F.when(typed & o.isin(list(VENUE_CLASSES)), o)).alias("venue_class"),
+        F.coalesce(F.max(typed & (o == ORGANIZATION_CLASS)), F.lit(False)).alias("organization"),
+    ]
     aggs += [F.min(F.when(p == term, o)).alias(name) for name, term in NODE_LITERALS.items()]
     aggs += [F.min(F.when((p == term) & F.col("is_iri"), o)).alias(name) for name, term in NODE_LINKS.items()]
     wanted = [RDF_TYPE, *NODE_LITERALS.values(), *NODE_LINKS.values()]
     return triples.where(p.isin(wanted)).groupBy("subject").agg(*aggs)
 
 
+def _identifiers(triples: DataFrame) -> DataFrame:
+    """(subject, identifier): all identifier literals of all subjects."""
+    return triples.where((F.col("predicate") == IDENTIFIER) & ~F.col("is_iri")).select(
+        "subject", F.col("object").alias("identifier")
+    )
+
+
+def _or_own(link: str):
+    """A link, or a value of the subject's own where it has none, so that rows without links spread in a join."""
+    return F.coalesce(F.col(link), F.concat(F.lit("none:"), F.col("subject")))
+
+
 def _publication_nodes(nodes: DataFrame) -> DataFrame:
-    return nodes.where(F.col("cls").isin(list(PUBLICATION_CLASSES))).select(
+    return nodes.where(F.col("publication_class").isNotNull()).select(
         "subject",
-        F.col("identifier").alias("doi"),
         F.col("name").alias("title"),
-        _mapping(PUBLICATION_CLASSES, F.col("cls")).alias("type"),
+        _mapping(PUBLICATION_CLASSES, F.col("publication_class")).alias("type"),
         F.col("date_published").try_cast("int").alias("publication_year"),
         "issue",
         "volume",
@@ -122,22 +140,26 @@ def _publication_nodes(nodes: DataFrame) -> DataFrame:
 
 
 def _venue_nodes(nodes: DataFrame) -> DataFrame:
-    orgs = nodes.select(F.col("subject").alias("publisher_node"), F.col("identifier").alias("publisher_id"))
-    venues = nodes.select(
-        F.col("subject").alias("part_of"),
-        _mapping(VENUE_CLASSES, F.col("cls")).alias("venue_type"),
+    """Nodes as venues: all that have something a venue can show."""
+    orgs = nodes.where(F.col("identifier").isNotNull()).select(
+        F.col("subject").alias("organization_node"), F.col("identifier").alias("publisher_id"))
+    shown = F.coalesce("venue_class", "name", "event", "publisher_node").isNotNull()
+    venues = nodes.where(shown).select(
+        F.col("subject").alias("venue_node"),
+        _mapping(VENUE_CLASSES, F.col("venue_class")).alias("venue_type"),
         F.col("name").alias("venue_title"),
         "event",
-        "publisher_node",
+        _or_own("publisher_node").alias("organization_node"),
     )
-    return venues.join(orgs, "publisher_node", "left").drop("publisher_node")
+    return venues.join(orgs, "organization_node", "left").drop("organization_node")
 
 
 def graph_publication_subjects(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
-    """Publication subjects with their catalog columns, one row per subject (DOI may repeat)."""
+    """Publication subjects with their catalog columns, one row per subject and identifier (DOI may repeat)."""
     nodes = graph_nodes(triples) if nodes is None else nodes
-    pubs = _publication_nodes(nodes)
-    return pubs.join(_venue_nodes(nodes), "part_of", "left")
+    dois = _identifiers(triples).withColumnRenamed("identifier", "doi")
+    pubs = _publication_nodes(nodes).join(dois, "subject", "left").withColumn("venue_node", _or_own("part_of"))
+    return pubs.join(_venue_nodes(nodes), "venue_node", "left").drop("venue_node")
 
 
 def graph_publications(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -149,11 +171,10 @@ def graph_publications(triples: DataFrame, nodes: DataFrame | None = None) -> Da
     return best.select("doi", *[F.col("w." + c).alias(c) for c in cols])
 
 
-def _subject_dois(nodes: DataFrame) -> DataFrame:
-    """(subject, doi) of publication subjects that carry an identifier."""
-    return nodes.where(F.col("cls").isin(list(PUBLICATION_CLASSES)) & F.col("identifier").isNotNull()).select(
-        "subject", F.col("identifier").alias("doi")
-    )
+def _subject_dois(triples: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(subject, doi) of publication subjects, one row per identifier."""
+    publications = nodes.where(F.col("publication_class").isNotNull()).select("subject")
+    return _identifiers(triples).withColumnRenamed("identifier", "doi").join(publications, "subject", "left_semi")
 
 
 def graph_authorships(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -169,7 +190,7 @@ def graph_authorships(triples: DataFrame, nodes: DataFrame | None = None) -> Dat
     people = nodes.select(F.col("subject").alias("person"), F.col("identifier").alias("orcid"),
                           "given_name", "family_name")
     rows = (
-        links.join(_subject_dois(nodes), "subject")
+        links.join(_subject_dois(triples, nodes), "subject")
         .join(people, "person", "left")
         .select("doi", F.coalesce("orcid", "person").alias("person_key"), "orcid", "given_name", "family_name")
     )
@@ -189,7 +210,7 @@ def graph_citations(triples: DataFrame, nodes: DataFrame | None = None) -> DataF
     links = triples.where((F.col("predicate") == CITES) & F.col("is_iri")).select(
         "subject", F.col("object").alias("cited")
     )
-    dois = _subject_dois(nodes)
+    dois = _subject_dois(triples, nodes)
     cited = dois.select(F.col("subject").alias("cited"), F.col("doi").alias("cited_doi"))
     return (
         links.join(dois, "subject")
@@ -202,24 +223,16 @@ def graph_citations(triples: DataFrame, nodes: DataFrame | None = None) -> DataF
 def graph_venue_ids(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(doi, venue_id) from the identifiers of each publication's venue node."""
     nodes = graph_nodes(triples) if nodes is None else nodes
-    ids = triples.where((F.col("predicate") == IDENTIFIER) & ~F.col("is_iri")).select(
-        F.col("subject").alias("part_of"), F.col("object").alias("venue_id")
-    )
-    pubs = nodes.where(F.col("cls").isin(list(PUBLICATION_CLASSES)) & F.col("identifier").isNotNull())
-    return (
-        pubs.select(F.col("identifier").alias("doi"), "part_of")
-        .where(F.col("part_of").isNotNull())
-        .join(ids, "part_of")
-        .select("doi", "venue_id")
-        .distinct()
-    )
+    ids = _identifiers(triples).toDF("part_of", "venue_id")
+    venue_of = nodes.where(F.col("publication_class").isNotNull() & F.col("part_of").isNotNull()).select("subject", "part_of")
+    return _subject_dois(triples, nodes).join(venue_of, "subject").join(ids, "part_of").select("doi", "venue_id").distinct()
 
 
 def graph_publishers(triples: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
-    """(publisher_id, name) of Organization nodes; the least name for a repeated id."""
+    """(publisher_id, name) of Organization nodes, one row per identifier; the least name for a repeated id."""
     nodes = graph_nodes(triples) if nodes is None else nodes
-    orgs = nodes.where((F.col("cls") == ORGANIZATION_CLASS) & F.col("identifier").isNotNull())
-    return orgs.groupBy(F.col("identifier").alias("publisher_id")).agg(F.min("name").alias("name"))
+    named = nodes.where("organization").select("subject", "name")
+    return _identifiers(triples).join(named, "subject").groupBy(F.col("identifier").alias("publisher_id")).agg(F.min("name").alias("name"))
 
 
 def graph_venues(triples: DataFrame) -> DataFrame:
@@ -295,21 +308,22 @@ def _emit(df: DataFrame, subject: Column, pairs) -> DataFrame:
     return df.select(F.inline(_attrs(subject, pairs))).where(F.col("object").isNotNull())
 
 
-def venue_node(cols=VENUE_KEY) -> Column:
-    return _iri(entity_id("venue", *cols))
+def venue_node() -> Column:
+    """The node of a publication's own venue."""
+    return _iri(entity_id("venue", "doi"))
 
 
 def to_triples(cat: Catalog) -> DataFrame:
     """Map a catalog to distinct triples of the graph vocabulary; NULL values give no triple.
 
-    Each publication links to its derived venue's node (type, title and
-    publisher), each venue node to its publisher's organization node. Person
+    Each publication links to a venue node of its own, which holds its venue's type,
+    title, event, publisher and ids, so that reading back gives each publication what
+    was recorded for it. Venue nodes link to their publisher's organization node. Person
     names are the catalog-wide names of `distinct_persons`. Only resolved
     citations become cites links.
     """
     pubs = cat.publications
     pub_subject = _iri(entity_id("publication", "doi"))
-    has_venue = F.col("venue_title").isNotNull()
     publications = _emit(
         pubs,
         pub_subject,
@@ -321,16 +335,14 @@ def to_triples(cat: Catalog) -> DataFrame:
             (ISSUE_NUMBER, F.col("issue"), XSD_STRING),
             (VOLUME_NUMBER, F.col("volume"), XSD_STRING),
             (CHAPTER_NUMBER, F.col("chapter"), XSD_STRING),
-            (IS_PART_OF, F.when(has_venue, venue_node()), None),
+            (IS_PART_OF, venue_node(), None),
         ],
     )
-    venues_tbl = derive_venues(cat)
-    venue_subject = venue_node()
     org_of = F.when(F.col("publisher_id").isNotNull(), _iri(entity_id("organization", "publisher_id")))
     venue_class = {v: k for k, v in VENUE_CLASSES.items()}
     venues = _emit(
-        venues_tbl,
-        venue_subject,
+        pubs,
+        venue_node(),
         [
             (RDF_TYPE, _mapping(venue_class, F.col("venue_type")), None),
             (NAME, F.col("venue_title"), XSD_STRING),
@@ -338,17 +350,12 @@ def to_triples(cat: Catalog) -> DataFrame:
             (PUBLISHER, org_of, None),
         ],
     )
-    venue_ids = (
-        pubs.where(has_venue)
-        .select("doi", *VENUE_KEY)
-        .join(cat.venue_ids, "doi")
-        .select(
-            venue_node().alias("subject"),
-            F.lit(IDENTIFIER).alias("predicate"),
-            F.col("venue_id").alias("object"),
-            F.lit(False).alias("is_iri"),
-            F.lit(XSD_STRING).alias("datatype"),
-        )
+    venue_ids = cat.venue_ids.join(pubs.select("doi"), "doi", "left_semi").select(
+        venue_node().alias("subject"),
+        F.lit(IDENTIFIER).alias("predicate"),
+        F.col("venue_id").alias("object"),
+        F.lit(False).alias("is_iri"),
+        F.lit(XSD_STRING).alias("datatype"),
     )
     people = distinct_persons(cat)
     person_subject = _iri(entity_id("person", "person_key"))
@@ -376,10 +383,10 @@ def to_triples(cat: Catalog) -> DataFrame:
         F.lit(True).alias("is_iri"),
         F.lit(None).cast("string").alias("datatype"),
     )
-    # Organizations: every known publisher, plus any publisher id a venue names,
+    # Organizations: every known publisher, plus any publisher id a publication names,
     # so that the publisher link of a venue always reaches an identifier.
     org_ids = cat.publishers.select("publisher_id").unionByName(
-        venues_tbl.where(F.col("publisher_id").isNotNull()).select("publisher_id")
+        pubs.where(F.col("publisher_id").isNotNull()).select("publisher_id")
     ).distinct()
     orgs = _emit(
         org_ids.join(cat.publishers, "publisher_id", "left"),
@@ -390,8 +397,7 @@ def to_triples(cat: Catalog) -> DataFrame:
             (NAME, F.col("name"), XSD_STRING),
         ],
     )
-    # Subjects are hashes of kind and natural key, and each part emits one triple
-    # per (entity, attribute), so only venue ids, gathered from all publications
-    # of a venue, can repeat; de-duplicating just them avoids a shuffle of every triple.
-    parts = [publications, venues, venue_ids.distinct(), persons, authorf, cites, orgs]
+    # Subjects are hashes of kind and natural key, and each part emits one triple per
+    # (entity, attribute), so no triple repeats and none has to be shuffled.
+    parts = [publications, venues, venue_ids, persons, authorf, cites, orgs]
     return reduce(DataFrame.unionByName, [p.select(*TRIPLE_COLUMNS) for p in parts])

@@ -70,26 +70,32 @@ def publications_in_venue(cat: Catalog, venue_id: str) -> DataFrame:
     return _nest(cat, cat.venue_ids.where(F.col("venue_id") == F.lit(venue_id)))
 
 
-def _journal_articles_with(cat: Catalog, venue_id: str, volume: str | None, issue: str | None) -> DataFrame:
+def publications_by_venue_title(cat: Catalog, title: str, publisher_id: str) -> DataFrame:
+    """Publications whose venue has exactly this title and publisher; venue ids play no part."""
+    return _nest(cat, filter_equals(cat.publications, venue_title=title, publisher_id=publisher_id))
+
+
+def journal_article_dois(cat: Catalog, venue_id: str, volume: str | None = None, issue: str | None = None) -> DataFrame:
+    """DOIs of the journal articles of a venue id, of one volume and issue where given."""
     pubs = cat.publications.where(F.col("type") == JOURNAL_ARTICLE)
     if volume is not None:
         pubs = pubs.where(F.col("volume") == F.lit(str(volume)))
     if issue is not None:
         pubs = pubs.where(F.col("issue") == F.lit(str(issue)))
     in_venue = cat.venue_ids.where(F.col("venue_id") == F.lit(venue_id)).select("doi")
-    return _nest(cat, pubs.select("doi").join(in_venue, "doi", "left_semi"))
+    return pubs.select("doi").join(in_venue, "doi", "left_semi")
 
 
 def articles_in_journal(cat: Catalog, venue_id: str) -> DataFrame:
-    return _journal_articles_with(cat, venue_id, None, None)
+    return _nest(cat, journal_article_dois(cat, venue_id))
 
 
 def articles_in_volume(cat: Catalog, volume: str, venue_id: str) -> DataFrame:
-    return _journal_articles_with(cat, venue_id, volume, None)
+    return _nest(cat, journal_article_dois(cat, venue_id, volume))
 
 
 def articles_in_issue(cat: Catalog, issue: str, volume: str, venue_id: str) -> DataFrame:
-    return _journal_articles_with(cat, venue_id, volume, issue)
+    return _nest(cat, journal_article_dois(cat, venue_id, volume, issue))
 
 
 def venues_by_publisher(cat: Catalog, publisher_id: str) -> DataFrame:

@@ -21,6 +21,7 @@ DEMO_YEAR = 2019
 DEMO_ORCID = "0000-0100-0000-0019"
 DEMO_NAME = "ito"
 DEMO_VENUE_ID = "issn:2950-0010"
+DEMO_VENUE_TITLE = "Open Letters in Scholarly Data"
 DEMO_VOLUME = "30"
 DEMO_ISSUE = "3"
 DEMO_PUBLISHER = "crossref:7"
@@ -259,7 +260,7 @@ def filter_equals(
 
 
 def citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cit.citation_counts(catalog_from_tables(spark, tables_dir).resolved_citations())
+    return cit.citation_counts(catalog_from_tables(spark, tables_dir))
 
 
 def most_cited_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,11 +289,18 @@ def citation_closure_unbounded(spark: SparkSession, tables_dir: str, roots=DEMO_
     return cit.citation_closure_fixpoint(spark, edges, dois_frame(spark, roots))
 
 
-def recursive_publication_records(spark: SparkSession, tables_dir: str, depth: int = 2) -> DataFrame:
-    from citeweave.operators.records import recursive_records
+def recursive_publication_records(spark: SparkSession, tables_dir: str, roots=DEMO_CLOSURE_ROOTS) -> DataFrame:
+    """The records of the roots and of all they cite, directly or not, until nothing new is found.
 
-    rec = recursive_records(catalog_from_tables(spark, tables_dir, NESTING), depth)
-    return rec.select("doi", F.to_json("record").alias("record"))
+    One row per root and reached publication with its depth, 0 for the root itself. A
+    record is stored once per root instead of within each record that cites it.
+    """
+    cat = catalog_from_tables(spark, tables_dir, NESTING)
+    start = cat.publications.join(dois_frame(spark, roots), "doi", "left_semi").select(F.col("doi").alias("root_doi"), "doi", F.lit(0).alias("depth"))
+    cited = cit.citation_closure_fixpoint(spark, cat.resolved_citations(), dois_frame(spark, roots))
+    reached = start.unionByName(cited)
+    records = views.nested_publications(cat, reached.select("doi").distinct())
+    return reached.join(records, "doi").select("root_doi", "depth", *views.NESTED_COLUMNS)
 
 
 def venue_citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,3 +309,14 @@ def venue_citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cit.dangling_references(catalog_from_tables(spark, tables_dir))
+
+
+def citation_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cit.citation_counts_by_year(catalog_from_tables(spark, tables_dir))
+
+
+def publications_by_venue_title(
+    spark: SparkSession, tables_dir: str, title: str = DEMO_VENUE_TITLE, publisher_id: str = DEMO_PUBLISHER
+) -> DataFrame:
+    """Full records of one venue's publications, also where no venue id is recorded."""
+    return lookups.publications_by_venue_title(catalog_from_tables(spark, tables_dir, NESTING), title, publisher_id)

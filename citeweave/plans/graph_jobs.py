@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators import citations as cit
+from citeweave.operators import lookups
 from citeweave.operators.lookups import rows_named_like
 from citeweave.operators import graph
 from citeweave.operators.catalog import Catalog
-from citeweave.operators.federation import federate, source_union
-from citeweave.operators.views import NESTED_COLUMNS, VENUE_KEY, derive_venues, join_null_safe, nested_publications
-from citeweave.plans.catalog_jobs import DEMO_NAME, DEMO_YEAR, NESTING, catalog_from_tables
+from citeweave.operators.federation import all_authorships, authors_of, conflicts, federate, source_links, source_union
+from citeweave.operators.views import NESTED_COLUMNS, nested_publications
+from citeweave.plans.catalog_jobs import (
+    DEMO_EVENT, DEMO_ISSUE, DEMO_NAME, DEMO_ORCID, DEMO_PUBLISHER, DEMO_VENUE_ID, DEMO_YEAR, NESTING, catalog_from_tables,
+    dois_frame,
+)
 from citeweave.sources.store import (
     ensure_checkpoint_dir,
     new_work_dir,
@@ -76,32 +80,11 @@ def export_ntriples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def _round_trip_expected(cat: Catalog) -> DataFrame:
-    """Nested records restricted to what the graph form holds.
-
-    Venue attributes live on the derived venue's node: a publication without a
-    venue title has no venue node (so no venue type, publisher or ids), and one
-    with a venue reads back the venue's event and whole id set.
-    """
-    recs = nested_publications(cat)
-    venues = derive_venues(cat).select(*VENUE_KEY, F.col("event").alias("v_event"), F.col("venue_ids").alias("v_ids"))
-    joined = join_null_safe(recs, venues, VENUE_KEY, "left")
-    has_venue = F.col("venue_title").isNotNull()
-    keep = {
-        "venue_type": F.when(has_venue, F.col("venue_type")),
-        "publisher_id": F.when(has_venue, F.col("publisher_id")),
-        "publisher_name": F.when(has_venue, F.col("publisher_name")),
-        "event": F.when(has_venue, F.col("v_event")),
-        "venue_ids": F.when(has_venue, F.col("v_ids")).otherwise(F.lit("")),
-    }
-    return joined.select(*[keep.get(c, F.col(c)).alias(c) for c in NESTED_COLUMNS])
-
-
 def triples_roundtrip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DOIs whose record differs after mapping the catalog to triples and reading it back."""
     ensure_checkpoint_dir(spark)
     cat = catalog_from_tables(spark, tables_dir, NESTING)
-    expected = _round_trip_expected(cat)
+    expected = nested_publications(cat).select(*NESTED_COLUMNS)
     triples = graph.to_triples(cat).checkpoint()
     back = nested_publications(graph.catalog_from_triples(triples, materialize=True)).select(*NESTED_COLUMNS)
     fields = [c for c in NESTED_COLUMNS if c != "doi"]
@@ -120,6 +103,13 @@ def triples_roundtrip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEDERATED_COLUMNS = ("source",) + NESTED_COLUMNS
+# A publication that both sources hold with different authors, a volume of the large journal, and DOIs of either source.
+SHARED_DOI = "doi:10.5171/c.000003109"
+SHARED_VOLUME = "20"
+PUBLISHED_DOIS = (
+    "doi:10.1000/j.000000000", "doi:10.6632/j.000000128", "doi:10.5274/p.000000046",
+    "doi:10.2954/p.000000766", "doi:10.4297/x.000007663", "doi:10.1727/c.000076633",
+)
 
 
 def federated_source_union(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,12 +131,80 @@ def federated_publications_by_author_name(spark: SparkSession, tables_dir: str,
     """Merged records with an author, in any source, whose given or family name contains `text`."""
     cats = sources(spark, tables_dir)
     fed = federate(cats)
-    hits = rows_named_like(fed.authorships.select("doi", "given_name", "family_name"), text).select("doi")
+    hits = rows_named_like(all_authorships(cats).select("doi", "given_name", "family_name"), text).select("doi")
     return nested_publications(fed, hits).select(*FEDERATED_COLUMNS)
 
 
 def federated_most_cited_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     fed = federate(sources(spark, tables_dir))
-    top = cit.most_cited(fed.resolved_citations()).select(F.col("cited_doi").alias("doi"), "citations")
+    top = cit.most_cited(fed)
     recs = nested_publications(fed, top.select("doi"))
     return recs.join(top, "doi").select("source", "citations", *NESTED_COLUMNS)
+
+
+def _records(fed: Catalog, dois: DataFrame) -> DataFrame:
+    return nested_publications(fed, dois.select("doi")).select(*FEDERATED_COLUMNS)
+
+
+def federated_publications_by_author_id(spark: SparkSession, tables_dir: str, orcid: str = DEMO_ORCID) -> DataFrame:
+    """Merged records with this ORCID among the authors in any source."""
+    fed = federate(sources(spark, tables_dir))
+    return _records(fed, fed.authorships.where(F.col("orcid") == F.lit(orcid)))
+
+
+def federated_publications_in_venue(spark: SparkSession, tables_dir: str, venue_id: str = DEMO_VENUE_ID) -> DataFrame:
+    """Merged records whose venue has this id in any source."""
+    fed = federate(sources(spark, tables_dir))
+    return _records(fed, fed.venue_ids.where(F.col("venue_id") == F.lit(venue_id)))
+
+
+def federated_articles_in_journal(spark: SparkSession, tables_dir: str, venue_id: str = DEMO_VENUE_ID) -> DataFrame:
+    fed = federate(sources(spark, tables_dir))
+    return _records(fed, lookups.journal_article_dois(fed, venue_id))
+
+
+def federated_articles_in_volume(
+    spark: SparkSession, tables_dir: str, volume: str = SHARED_VOLUME, venue_id: str = DEMO_VENUE_ID
+) -> DataFrame:
+    fed = federate(sources(spark, tables_dir))
+    return _records(fed, lookups.journal_article_dois(fed, venue_id, volume))
+
+
+def federated_articles_in_issue(
+    spark: SparkSession, tables_dir: str, issue: str = DEMO_ISSUE, volume: str = SHARED_VOLUME, venue_id: str = DEMO_VENUE_ID
+) -> DataFrame:
+    fed = federate(sources(spark, tables_dir))
+    return _records(fed, lookups.journal_article_dois(fed, venue_id, volume, issue))
+
+
+def federated_most_cited_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The venue of the publication that both sources together cite most."""
+    return cit.most_cited_venue(federate(sources(spark, tables_dir)))
+
+
+def federated_venues_by_publisher(spark: SparkSession, tables_dir: str, publisher_id: str = DEMO_PUBLISHER) -> DataFrame:
+    return lookups.venues_by_publisher(federate(sources(spark, tables_dir)), publisher_id)
+
+
+def federated_proceedings_by_event(spark: SparkSession, tables_dir: str, text: str = DEMO_EVENT) -> DataFrame:
+    return lookups.proceedings_by_event(federate(sources(spark, tables_dir)), text)
+
+
+def federated_publication_authors(spark: SparkSession, tables_dir: str, doi: str = SHARED_DOI) -> DataFrame:
+    """The authors of one publication as both sources know them."""
+    return authors_of(sources(spark, tables_dir), doi)
+
+
+def federated_distinct_publishers(spark: SparkSession, tables_dir: str, dois=PUBLISHED_DOIS) -> DataFrame:
+    return lookups.distinct_publishers(federate(sources(spark, tables_dir)), dois_frame(spark, dois))
+
+
+def federated_source_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authorships, venue ids, citations and publishers of both sources, unmerged."""
+    return source_links(sources(spark, tables_dir))
+
+
+def federated_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields in which the two sources disagree about a publication, which the merge hides."""
+    relational, from_graph = sources(spark, tables_dir)
+    return conflicts(relational.publications, from_graph.publications)

@@ -152,7 +152,9 @@ most_cited as (
 ),
 g_nodes as (
   select subject,
-    min(case when predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' then object end) as cls,
+    min(case when predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' and object in ('https://schema.org/ScholarlyArticle', 'https://schema.org/Chapter', 'https://schema.org/ProceedingPaper', 'https://schema.org/ProceedingsPaper') then object end) as publication_class,
+    min(case when predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' and object in ('https://schema.org/Periodical', 'https://schema.org/Book', 'https://schema.org/Proceedings') then object end) as venue_class,
+    bool_or(predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' and object = 'https://schema.org/Organization') as organization,
     min(case when predicate = 'https://schema.org/identifier' then object end) as identifier,
     min(case when predicate = 'https://schema.org/name' then object end) as name,
     min(case when predicate = 'https://schema.org/datePublished' then object end) as date_published,
@@ -166,19 +168,23 @@ g_nodes as (
     min(case when predicate = 'https://schema.org/publisher' and is_iri then object end) as publisher_node
   from graph_triples group by subject
 ),
+g_identifiers as (
+  select subject, object as venue_id from graph_triples where predicate = 'https://schema.org/identifier' and not is_iri
+),
 g_pub_subjects as (
-  select p.subject, p.identifier as doi, p.name as title,
-    case p.cls when 'https://schema.org/ScholarlyArticle' then 'journal-article' when 'https://schema.org/Chapter' then 'book-chapter'
+  select p.subject, i.venue_id as doi, p.name as title,
+    case p.publication_class when 'https://schema.org/ScholarlyArticle' then 'journal-article' when 'https://schema.org/Chapter' then 'book-chapter'
                else 'proceedings-paper' end as type,
     try_cast(p.date_published as int) as publication_year, p.issue, p.volume, p.chapter,
     v.name as venue_title,
-    case v.cls when 'https://schema.org/Periodical' then 'journal' when 'https://schema.org/Book' then 'book'
+    case v.venue_class when 'https://schema.org/Periodical' then 'journal' when 'https://schema.org/Book' then 'book'
                when 'https://schema.org/Proceedings' then 'proceedings' end as venue_type,
     o.identifier as publisher_id, v.event, p.part_of
   from g_nodes p
+  left join g_identifiers i on i.subject = p.subject
   left join g_nodes v on v.subject = p.part_of
   left join g_nodes o on o.subject = v.publisher_node
-  where p.cls in ('https://schema.org/ScholarlyArticle', 'https://schema.org/Chapter', 'https://schema.org/ProceedingPaper', 'https://schema.org/ProceedingsPaper')
+  where p.publication_class is not null
 ),
 graph_publications as (
   select doi, title, type, publication_year, issue, volume, chapter, venue_title, venue_type, publisher_id, event
@@ -205,16 +211,13 @@ graph_citations as (
   join g_subject_dois d2 on d2.subject = l.object
   where l.predicate = 'https://schema.org/cites' and l.is_iri
 ),
-g_identifiers as (
-  select subject, object as venue_id from graph_triples where predicate = 'https://schema.org/identifier' and not is_iri
-),
 graph_venue_ids as (
   select distinct s.doi, i.venue_id from g_pub_subjects s join g_identifiers i on i.subject = s.part_of
   where s.doi is not null
 ),
 graph_publishers as (
-  select identifier as publisher_id, min(name) as name from g_nodes
-  where cls = 'https://schema.org/Organization' and identifier is not null group by identifier
+  select i.venue_id as publisher_id, min(n.name) as name from g_nodes n join g_identifiers i using (subject)
+  where n.organization group by i.venue_id
 ),
 fed_publications as (
   select * from (select 1 as source, * from catalog_publications

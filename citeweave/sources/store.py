@@ -13,15 +13,18 @@ back to a fresh temporary folder.
 
 from __future__ import annotations
 
+import json
 import tempfile
-from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_committed"
+SCHEMAS = "_schemas"
 XSD_STRING = "http://www.w3.org/2001/XMLSchema#string"
 
 
@@ -78,6 +81,8 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
         for done in [pool.submit(write, t) for t in tables]:
             done.result()
+    schemas = [(json.dumps([name, df.schema.jsonValue()]),) for name, df in tables.items()]
+    spark.createDataFrame(schemas, "value string").coalesce(1).write.text(f"{version}/{SCHEMAS}")
     spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(
         f"{version}/{COMMIT_MARKER}"
     )
@@ -97,7 +102,9 @@ def current_version(spark: SparkSession, root: str, pattern: str = "v-*") -> str
 
 
 def read_version(spark: SparkSession, version: str, names) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(f"{version}/{n}") for n in names}
+    """Tables of a version, with the columns they were written with; a table without rows has no files to tell them."""
+    schemas = dict(json.loads(r.value) for r in spark.read.text(f"{version}/{SCHEMAS}").collect())
+    return {n: spark.read.schema(StructType.fromJson(schemas[n])).parquet(f"{version}/{n}") for n in names}
 
 
 def write_catalog(spark: SparkSession, cat, root: str) -> str:

@@ -91,20 +91,12 @@ def test_top_values_on_a_large_vocabulary_equals_sorting(spark, small_tables):
     assert got == sorted(want)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_recursive_records_follow_every_resolved_edge(spark, folder):
-    import json
-
-    tables = data_dir(folder)
-    edges: dict[str, set[str]] = {}
-    for a, b in duck(tables).execute(reference_sql("resolved_citations")).fetchall():
-        edges.setdefault(a, set()).add(b)
-    records = {r.doi: json.loads(r.record) for r in cj.recursive_publication_records(spark, tables).collect()}
-    for doi, rec in records.items():
-        children = rec["cited"]
-        assert [c["doi"] for c in children] == sorted(edges.get(doi, ())), doi
-        for child in children:
-            grand = child["cited"]
-            assert [g["doi"] for g in grand] == sorted(edges.get(child["doi"], ())), child["doi"]
-            assert all("cited" not in g for g in grand)
-            assert child["cites"] == ";".join(sorted(edges.get(child["doi"], ())))
+def test_recursive_records_reach_every_cited_publication(spark, small_tables):
+    edges = duck(small_tables).execute(reference_sql("resolved_citations")).fetchall()
+    found: dict[str, dict[str, int]] = {}
+    for r in cj.recursive_publication_records(spark, small_tables).collect():
+        found.setdefault(r.root_doi, {})[r.doi] = r.depth
+    assert found
+    for root, reached in found.items():
+        assert reached == {**bfs(edges, root), root: 0}
+    assert max(d for reached in found.values() for d in reached.values()) >= 4

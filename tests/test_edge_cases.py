@@ -5,7 +5,11 @@ from __future__ import annotations
 import unicodedata
 
 from citeweave.plans import catalog_jobs as cj
+from citeweave.operators import graph
+from citeweave.operators.catalog import Catalog
+from citeweave.operators.federation import authors_of, empty_catalog, federate, source_links, source_union
 from citeweave.plans import graph_jobs as gj
+from citeweave.sources.store import read_catalog, write_catalog
 from citeweave.plans import load_jobs as lj
 from citeweave.plans import profile_jobs as pj
 from tests.fixture import ITO_NFD
@@ -150,12 +154,57 @@ def test_histogram_bins_and_constant_column(spark, fixture_tables):
     assert sum(p for _, p in h) == pj.papers_per_author(spark, fixture_tables).count()
 
 
-def test_recursive_records_nest_cited_records(spark, fixture_tables):
-    import json
+def test_records_of_all_that_is_cited(spark, fixture_tables):
+    roots = cj.recursive_publication_records(spark, fixture_tables, roots=("doi:A",)).collect()
+    assert {(r.root_doi, r.doi, r.depth) for r in roots} == {("doi:A", "doi:A", 0), ("doi:A", "doi:B", 1), ("doi:A", "doi:D", 1)}
 
-    recs = {r.doi: json.loads(r.record) for r in cj.recursive_publication_records(spark, fixture_tables).collect()}
-    a = recs["doi:A"]
-    assert [c["doi"] for c in a["cited"]] == ["doi:B", "doi:D"]
-    b = a["cited"][0]
-    assert [c["doi"] for c in b["cited"]] == ["doi:A", "doi:D"]
-    assert "cited" not in b["cited"][0]
+
+TRIPLES = "subject string, predicate string, object string, is_iri boolean, datatype string"
+
+
+def test_graph_subjects_with_several_types_and_identifiers(spark):
+    """Made-up triples: one subject is an article and a person, another has two identifiers and a venue."""
+    def link(s, p, o):
+        return (s, p, o, True, None)
+
+    def text(s, p, o):
+        return (s, graph.SCHEMA + p, o, False, graph.XSD_STRING)
+
+    triples = spark.createDataFrame([
+        link("p1", graph.RDF_TYPE, graph.SCHEMA + "ScholarlyArticle"), link("p1", graph.RDF_TYPE, graph.SCHEMA + "Person"),
+        text("p1", "identifier", "doi:1"), text("p1", "name", "One"),
+        link("p2", graph.RDF_TYPE, graph.SCHEMA + "Book"), link("p2", graph.RDF_TYPE, graph.SCHEMA + "Chapter"),
+        text("p2", "identifier", "doi:2"), text("p2", "identifier", "doi:3"), text("p2", "name", "Two"),
+        link("p2", graph.IS_PART_OF, "v"), text("v", "name", "Venue"), text("v", "identifier", "isbn:1"), text("v", "identifier", "isbn:2"),
+        link("p1", graph.CITES, "p2"), text("p2", "cites", "NA"),
+    ], TRIPLES)
+    found = {r.doi: (r.title, r.type, r.venue_title) for r in graph.graph_publications(triples).collect()}
+    assert found == {"doi:1": ("One", "journal-article", None), "doi:2": ("Two", "book-chapter", "Venue"), "doi:3": ("Two", "book-chapter", "Venue")}
+    assert rows(graph.graph_citations(triples), "citing_doi", "cited_doi") == [("doi:1", "doi:2"), ("doi:1", "doi:3")]
+    assert rows(graph.graph_venue_ids(triples), "doi", "venue_id") == [(d, v) for d in ("doi:2", "doi:3") for v in ("isbn:1", "isbn:2")]
+
+
+def test_venue_ids_survive_triples_per_publication(spark):
+    """Two made-up publications of one venue, with different recorded ids."""
+    def table(values, schema):
+        return spark.createDataFrame(values, schema)
+
+    pubs = table([(d, "T", "journal-article", 2000, None, None, None, "V", "journal", "x:1", None) for d in ("doi:1", "doi:2")],
+                 "doi string, title string, type string, publication_year int, issue string, volume string, chapter string, "
+                 "venue_title string, venue_type string, publisher_id string, event string")
+    cat = Catalog(pubs, empty_catalog().authorships, table([("doi:1", "issn:1"), ("doi:2", "issn:2")], "doi string, venue_id string"),
+                  empty_catalog().citations, empty_catalog().publishers)
+    back = graph.catalog_from_triples(graph.to_triples(cat))
+    assert rows(back.venue_ids, "doi", "venue_id") == [("doi:1", "issn:1"), ("doi:2", "issn:2")]
+    assert rows(back.publications, *pubs.columns) == rows(pubs, *pubs.columns)
+
+
+def test_a_federation_without_sources_is_empty(spark):
+    fed = federate([])
+    assert [t.count() for t in fed.tables().values()] == [0] * 5
+    assert source_links([]).count() == source_union([]).count() == authors_of([], "doi:1").count() == 0
+
+
+def test_tables_without_rows_can_be_stored(spark, tmp_path):
+    version = write_catalog(spark, empty_catalog(), str(tmp_path / "catalog"))
+    assert read_catalog(spark, version).publications.count() == 0

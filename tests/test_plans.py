@@ -51,3 +51,13 @@ def test_saved_catalog_prunes_year_partitions(spark, fixture_tables):
     text = plan_text(selection)
     assert "PartitionFilters: [isnotnull(publication_year" in text
     assert {r.doi for r in publications_in_year(saved, 2019).collect()} == {"doi:A", "doi:E"}
+
+
+def test_citations_are_counted_before_the_join(spark, fixture_tables):
+    """A heavily cited publication is one row when it meets the publications table."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(cj.citation_counts(spark, fixture_tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftSemi" in plan[:plan.index("count(1)")]
