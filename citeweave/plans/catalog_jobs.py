@@ -1,8 +1,8 @@
 """Jobs over the relational catalog: (spark, tables_dir) -> DataFrame.
 
-Each job reads the raw upload tables of `tables_dir`, derives the catalog as a
-lazy plan and returns the requested view. Nothing is collected; the caller
-decides whether to write, count or show the result.
+Each job reads the raw upload tables of `tables_dir`, derives the catalog
+and returns the requested view. Tables that are read many times, and the
+catalog tables themselves, are written while the job is built.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from citeweave.functions.text import BOOK_CHAPTER, JOURNAL_ARTICLE, PROCEEDINGS_
 from citeweave.operators import citations as cit
 from citeweave.operators import lookups, uploads, views
 from citeweave.operators.catalog import Catalog, build_catalog
+from citeweave.sources.store import new_work_dir, read_version, write_version
 from citeweave.sources.tables import Uploads
 
 # Arguments of the demo lookups (a heavily used journal, publisher and DOI of the catalog).
@@ -59,24 +60,32 @@ def dois_frame(spark: SparkSession, dois) -> DataFrame:
 # ---------------------------------------------------------------- upsert and scan
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written as a committed version and read from it; publications are partitioned by year."""
+    spark = table.sparkSession
+    by_year = {name: "publication_year"} if name == "publications" else None
+    version = write_version(spark, new_work_dir(spark, name), {name: table}, by_year)
+    return read_version(spark, version, [name])[name].select(*table.columns)
+
+
 def catalog_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=()).publications
+    return _stored(catalog_from_tables(spark, tables_dir, materialize=()).publications, "publications")
 
 
 def catalog_authorships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=()).authorships
+    return _stored(catalog_from_tables(spark, tables_dir, materialize=()).authorships, "authorships")
 
 
 def catalog_venue_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=()).venue_ids
+    return _stored(catalog_from_tables(spark, tables_dir, materialize=()).venue_ids, "venue_ids")
 
 
 def catalog_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=()).citations
+    return _stored(catalog_from_tables(spark, tables_dir, materialize=()).citations, "citations")
 
 
 def catalog_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_tables(spark, tables_dir, materialize=()).publishers
+    return _stored(catalog_from_tables(spark, tables_dir, materialize=()).publishers, "publishers")
 
 
 def typed_publication_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +93,7 @@ def typed_publication_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_publication_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.quarantine(Uploads.read(spark, tables_dir).pub_records)
+    return _stored(uploads.quarantine(Uploads.read(spark, tables_dir).pub_records), "quarantine")
 
 
 def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
