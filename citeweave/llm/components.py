@@ -36,13 +36,15 @@ def _is_empty(frame: DataFrame) -> bool:
     return not frame.limit(1).count()
 
 
-def _to_roots(parents: DataFrame) -> DataFrame:
-    """Point every node of a forest (node, root) at the top of its tree, halving the depth in each step."""
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """Point every node of a forest (node, root) at the top of its tree.
+
+    A node has one row, whose root is smaller. Each step climbs three times as far as the one before.
+    """
     while True:
         up = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        parents = saved(
-            parents.join(up, "root", "left").select("node", F.coalesce("above", "root").alias("root"), F.col("above").isNotNull().alias("moved")),
-            "component-roots")
+        higher = parents.select("node", "root").join(up, "root", "left").join(up.toDF("above", "top"), "above", "left")
+        parents = saved(higher.select("node", F.coalesce("top", "above", "root").alias("root"), F.col("top").isNotNull().alias("moved")), "component-roots")
         if _is_empty(parents.where("moved")):
             return parents.select("node", "root")
 
@@ -57,7 +59,7 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     left = saved(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node > root").distinct(), "component-links")
     found = None
     while True:
-        roots = _to_roots(left.groupBy("node").agg(F.min("root").alias("root")))
+        roots = forest_roots(left.groupBy("node").agg(F.min("root").alias("root")))
         if found is None:
             found = roots
         else:

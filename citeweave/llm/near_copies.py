@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import SHINGLE_WORDS, mix, shingle_sets, signed, text_blocks
-from citeweave.llm.components import component_roots, rows_with_ids, saved
+from citeweave.llm.components import component_roots, forest_roots, rows_with_ids, saved
 
 _CERTAINTY = 40.0  # minus the logarithm of the chance that a link shares no sketch shingle
 _LEAST_SHARED = 5
@@ -222,7 +222,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WO
     nearest = shared.groupBy("id").agg(F.max(F.struct("count", (-F.col("b")).alias("b"))).alias("best")).select(F.col("id").alias("a"), (-F.col("best.b")).alias("b"))
     nearest = saved(_plausible(nearest, sets, percent), "pairs")
     links = saved(_linked(nearest, docs, words, percent), "links")
-    member = _members(sets, component_roots(nearest, "a", "b"), component_roots(links, "a", "b"))
+    member = _members(sets, forest_roots(nearest.toDF("node", "root")), forest_roots(links.toDF("node", "root")))  # b is one smaller id
     found = [links]
     parts = member.groupBy("group", "members", "component").count()
     main = parts.where("members > 2").groupBy("group").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
