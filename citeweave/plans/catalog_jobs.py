@@ -7,6 +7,8 @@ catalog tables themselves, are written while the job is built.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,7 +253,10 @@ def publication_authors(spark: SparkSession, tables_dir: str, doi: str = DEMO_DO
 
 
 def distinct_publishers(spark: SparkSession, tables_dir: str, dois=DEMO_PUBLISHER_DOIS) -> DataFrame:
-    return lookups.distinct_publishers(catalog_from_tables(spark, tables_dir), dois_frame(spark, dois))
+    """Publishers of the given DOIs. A record depends on its own DOI's lines only, so no others are read."""
+    received = Uploads.read(spark, tables_dir)
+    lines = received.pub_records.where(F.col("id").isin(list(dois)))
+    return lookups.distinct_publishers(build_catalog(replace(received, pub_records=lines)), dois_frame(spark, dois))
 
 
 def publication_by_doi(spark: SparkSession, tables_dir: str, doi: str = DEMO_DOI) -> DataFrame:

@@ -37,6 +37,7 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, fixture_tables
     assert scan and all("modified_at" not in line for line in scan)
     graph_scan = plan_text(gj.graph_venues(spark, fixture_tables))
     assert "PushedFilters: [In(predicate" in graph_scan
+    assert "PushedFilters: [In(id" in plan_text(cj.distinct_publishers(spark, fixture_tables))
     batch = plan_text(Uploads.read(spark, fixture_tables).only([1, 2]).pub_records)
     pushed = [line for line in batch.splitlines() if "PushedFilters" in line]
     assert pushed and "upload_id" in pushed[0]
