@@ -1,13 +1,15 @@
 """Near-duplicate embeddings, found by searching a pruned neighbour graph.
 
 Vectors are dealt to the shards of their nearest cluster centres, several each, so
-that shards overlap. Every shard builds a flat graph: robust pruning keeps, of a
+that shards overlap. No two centres are within link range, so that a dense group stays
+in few shards however large it is. Every shard builds a flat graph: robust pruning keeps, of a
 vector's nearest neighbours, those that no kept one is much closer to. The adjacency
 lists of a vector from all its shards are united. Then every vector searches the
 graph, greedily from the shard's medoids and from itself, and goes on from all
 vectors in range until none is new. Each link is checked by its cosine in double
 precision and counted in one shard only. A sample of vectors is compared with all
-others to audit the recall; if it is too low, the search repeats with more overlap.
+others to audit the recall; if it is too low, the search repeats with more overlap,
+and if the most overlap is not enough, all vectors are compared with each other.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from citeweave.llm.components import component_roots, saved
 
 SHARD_ROWS = 2048
 _MOST_SHARDS = 1024
+_MOST_OVERLAP = 24
 _NEAR, _DEGREE, _FAR_LINKS, _STRETCH = 48, 24, 4, 1.2
 _MEDOIDS, _BEAM = 8, 4
 
@@ -108,11 +111,20 @@ def in_range(x: np.ndarray, graph: list[np.ndarray], entries: np.ndarray, row: i
     return np.concatenate(found) if found else np.empty(0, np.int64)
 
 
-def _dealt(classes: DataFrame, rows: int, overlap: int) -> DataFrame:
+def spread_rows(x: np.ndarray, most: int, least: float) -> list[int]:
+    """Up to `most` row numbers, in order, leaving out rows whose cosine with an earlier one is at least `least`."""
+    free, found = np.ones(len(x), bool), []
+    for row in range(len(x)):
+        if free[row] and len(found) < most:
+            found.append(row)
+            free &= x @ x[row] < least
+    return found
+
+
+def _dealt(classes: DataFrame, shards: int, overlap: int, least: float) -> DataFrame:
     """Each vector with the shards it belongs to; a shard that is too large becomes tiles that meet in pairs."""
-    shards = max(1, min(_MOST_SHARDS, -(-rows * overlap // SHARD_ROWS)))
-    sample = classes.orderBy(F.xxhash64("id")).limit(shards).toArrow()  # at most _MOST_SHARDS vectors
-    centres = unit_rows(sample.column("vector").to_pylist())
+    sample = unit_rows(classes.orderBy(F.xxhash64("id")).limit(4 * shards).toArrow().column("vector").to_pylist())  # at most 4 * _MOST_SHARDS vectors
+    centres = sample[spread_rows(sample, shards, least)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,12 +178,33 @@ def _search(least: float):
 
 def _links(classes: DataFrame, rows: int, least: float, overlap: int) -> DataFrame:
     """(id, links, root) per vector and shard: links counted there, and the smallest id linked there."""
-    dealt = saved(_dealt(classes, rows, overlap), "shards")
+    shards = max(1, min(_MOST_SHARDS, -(-rows * overlap // SHARD_ROWS)))
+    dealt = saved(_dealt(classes, shards, overlap, least), "shards")
     lists = dealt.groupBy(*_GROUP).applyInPandas(_build, "id bigint, near array<bigint>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     return dealt.join(saved(united, "adjacency"), "id").groupBy(*_GROUP).applyInPandas(_search(least), "id bigint, links bigint, root bigint")
 
 
+def _compare(least: float):
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, copies, tile, x = group["id"].to_numpy(), group["copies"].to_numpy(), group["tile"].to_numpy(), unit_rows(group["vector"])
+        apart = group["tile_a"].iloc[0] != group["tile_b"].iloc[0]
+        links, root = np.zeros(len(ids), np.int64), ids.copy()
+        for low in range(0, len(ids), 256):
+            own = np.arange(low, min(low + 256, len(ids)))
+            near = (x[own] @ x.T >= least) & (tile[own, None] != tile if apart else own[:, None] != np.arange(len(ids)))
+            links[own] = near @ copies
+            root[own] = np.where(near, ids, ids[own, None]).min(axis=1)
+        return pd.DataFrame({"id": ids, "links": links, "root": root})
+
+    return compare
+
+
+def _all_links(classes: DataFrame, least: float) -> DataFrame:
+    """As _links, but none is missed: all vectors are in one shard, whose tiles are compared in full."""
+    return _dealt(classes, 1, 1, least).groupBy(*_GROUP).applyInPandas(_compare(least), "id bigint, links bigint, root bigint")
+
+
 def audited_recall(classes: DataFrame, counted: DataFrame, least: float, queries: int = 256) -> float:
     """The share of all links of a few vectors that were counted, by comparing them with every vector."""
     asked = counted.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).join(classes, "id").select("id", "vector", "n_links").toArrow()
@@ -205,10 +238,11 @@ def near_copies(vectors: DataFrame, least: float = 0.9, overlap: int = 3, least_
     classes = saved(usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     total = classes.count()
     while True:
-        found = saved(_links(classes, total, least, overlap), "vector-links")
+        in_full = overlap > _MOST_OVERLAP
+        found = saved(_all_links(classes, least) if in_full else _links(classes, total, least, overlap), "vector-links")
         counted = saved(found.groupBy("id").agg(F.sum("links").alias("links")).join(classes.select("id", "copies"), "id")
                         .select("id", (F.col("links") + F.col("copies") - 1).alias("n_links")), "link-counts")
-        if overlap >= 24 or audited_recall(classes, counted, least) >= least_recall:
+        if in_full or audited_recall(classes, counted, least) >= least_recall:
             break
         overlap *= 2
     roots = component_roots(found.where("id != root"), "id", "root").withColumnRenamed("node", "id")

@@ -120,6 +120,29 @@ def test_embedding_links(spark, vectors, shard_rows, monkeypatch):
     assert all(f[3] == (f[0] == f[2]) for f in found)
 
 
+@pytest.fixture(scope="module")
+def crowded():
+    """Made-up vectors, a third of them in one dense group."""
+    rng = np.random.default_rng(4)
+    x = [*rng.normal(size=(1000, 64)), *(rng.normal(size=64) + rng.normal(size=(500, 64)) * 0.25)]
+    return [(k, v.tolist()) for k, v in enumerate(x)]
+
+
+@pytest.mark.parametrize("overlap", [3, 24])
+def test_a_dense_group_stays_in_few_shards(spark, crowded, overlap, monkeypatch):
+    monkeypatch.setattr(embedding_copies, "SHARD_ROWS", 64)
+    table = spark.createDataFrame(crowded, "vec_id bigint, embedding array<double>").repartition(3)
+    found = embedding_copies.near_copies(table, overlap=overlap, least_recall=0.0).collect()
+    assert sum(f.n_links for f in found) >= 0.97 * sum(t[1] for t in vectors_expected(crowded))
+
+
+def test_all_vectors_are_compared_if_the_search_misses_links(spark, vectors, monkeypatch):
+    monkeypatch.setattr(embedding_copies, "SHARD_ROWS", 64)
+    monkeypatch.setattr(embedding_copies, "audited_recall", lambda *_: 0.0)
+    table = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>").repartition(3)
+    assert sorted(map(tuple, embedding_copies.near_copies(table, overlap=24).collect())) == vectors_expected(vectors)
+
+
 def test_no_embeddings(spark):
     assert embedding_copies.near_copies(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
     unusable = spark.createDataFrame([(3, None)], "vec_id bigint, embedding array<float>")
