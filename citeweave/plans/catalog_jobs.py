@@ -303,7 +303,20 @@ def citation_closure_unbounded(spark: SparkSession, tables_dir: str, roots=DEMO_
     return cit.citation_closure_fixpoint(spark, edges, dois_frame(spark, roots))
 
 
-def recursive_publication_records(spark: SparkSession, tables_dir: str, roots=DEMO_CLOSURE_ROOTS) -> DataFrame:
+def recursive_publication_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full record of every publication, with `cited` naming the records nested in it.
+
+    `cited` is the sorted array of the loaded publications it cites, each of which has its
+    own row here. Records can so be nested to any depth, also around cycles, while each
+    is stored once.
+    """
+    cat = catalog_from_tables(spark, tables_dir, NESTING)
+    cited = cat.resolved_citations().groupBy(F.col("citing_doi").alias("doi")).agg(F.sort_array(F.collect_set("cited_doi")).alias("cited"))
+    return views.nested_publications(cat).join(cited, "doi", "left").select(
+        *views.NESTED_COLUMNS, F.coalesce("cited", F.array().cast("array<string>")).alias("cited"))
+
+
+def reached_publication_records(spark: SparkSession, tables_dir: str, roots=DEMO_CLOSURE_ROOTS) -> DataFrame:
     """The records of the roots and of all they cite, directly or not, until nothing new is found.
 
     One row per root and reached publication with its depth, 0 for the root itself. A

@@ -91,10 +91,21 @@ def test_top_values_on_a_large_vocabulary_equals_sorting(spark, small_tables):
     assert got == sorted(want)
 
 
-def test_recursive_records_reach_every_cited_publication(spark, small_tables):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_recursive_records_hold_every_publication_and_its_links(spark, folder):
+    tables = data_dir(folder)
+    edges = duck(tables).execute(reference_sql("resolved_citations")).fetchall()
+    records = cj.recursive_publication_records(spark, tables).collect()
+    cited = {r.doi: r.cited for r in records}
+    assert sorted(r.doi for r in records) == sorted(r.doi for r in cj.catalog_publications(spark, tables).collect())
+    assert sorted((doi, c) for doi, found in cited.items() for c in found) == sorted(edges)
+    assert all(c in cited for found in cited.values() for c in found)
+
+
+def test_reached_records_are_all_that_is_cited(spark, small_tables):
     edges = duck(small_tables).execute(reference_sql("resolved_citations")).fetchall()
     found: dict[str, dict[str, int]] = {}
-    for r in cj.recursive_publication_records(spark, small_tables).collect():
+    for r in cj.reached_publication_records(spark, small_tables).collect():
         found.setdefault(r.root_doi, {})[r.doi] = r.depth
     assert found
     for root, reached in found.items():

@@ -155,7 +155,7 @@ def test_histogram_bins_and_constant_column(spark, fixture_tables):
 
 
 def test_records_of_all_that_is_cited(spark, fixture_tables):
-    roots = cj.recursive_publication_records(spark, fixture_tables, roots=("doi:A",)).collect()
+    roots = cj.reached_publication_records(spark, fixture_tables, roots=("doi:A",)).collect()
     assert {(r.root_doi, r.doi, r.depth) for r in roots} == {("doi:A", "doi:A", 0), ("doi:A", "doi:B", 1), ("doi:A", "doi:D", 1)}
 
 
