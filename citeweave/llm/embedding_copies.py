@@ -27,6 +27,7 @@ from citeweave.llm.components import component_roots, saved
 SHARD_ROWS = 2048
 _MOST_SHARDS = 1024
 _MOST_OVERLAP = 24
+_MOST_AUDITED = 32768
 _NEAR, _DEGREE, _FAR_LINKS, _STRETCH = 48, 24, 4, 1.2
 _MEDOIDS, _BEAM = 8, 4
 
@@ -143,6 +144,7 @@ def _dealt(classes: DataFrame, shards: int, overlap: int, least: float) -> DataF
 
 
 _GROUP = ["shard", "tile_a", "tile_b"]
+_FOUND = "id bigint, links bigint, others bigint, root bigint"
 
 
 def _build(group: pd.DataFrame) -> pd.DataFrame:
@@ -162,7 +164,7 @@ def _search(least: float):
         for near in group["near"]:
             at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
             graph.append(np.unique(at[ids[at] == near]))
-        entries, links, root = medoids(x), np.zeros(len(ids), np.int64), ids.copy()
+        entries, links, others, root = medoids(x), np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), ids.copy()
         earlier = np.where(shards < shard, shards, -1)
         for row in range(len(ids)):
             found = in_range(x, graph, entries, row, least)
@@ -170,57 +172,68 @@ def _search(least: float):
                 root[row] = min(root[row], ids[found].min())
                 met = ((earlier[found][:, :, None] == earlier[row][None, None, :]) & (earlier[row] >= 0)).any(axis=(1, 2))
                 counted = ~met & ((tile[found] != tile[row]) if apart else True)
-                links[row] = copies[found[counted]].sum()
-        return pd.DataFrame({"id": ids, "links": links, "root": root})
+                links[row], others[row] = copies[found[counted]].sum(), counted.sum()
+        return pd.DataFrame({"id": ids, "links": links, "others": others, "root": root})
 
     return search
 
 
 def _links(classes: DataFrame, rows: int, least: float, overlap: int) -> DataFrame:
-    """(id, links, root) per vector and shard: links counted there, and the smallest id linked there."""
+    """(id, links, others, root) per vector and shard: links counted there, the distinct vectors they lead to, and the smallest id linked there."""
     shards = max(1, min(_MOST_SHARDS, -(-rows * overlap // SHARD_ROWS)))
     dealt = saved(_dealt(classes, shards, overlap, least), "shards")
     lists = dealt.groupBy(*_GROUP).applyInPandas(_build, "id bigint, near array<bigint>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    return dealt.join(saved(united, "adjacency"), "id").groupBy(*_GROUP).applyInPandas(_search(least), "id bigint, links bigint, root bigint")
+    return dealt.join(saved(united, "adjacency"), "id").groupBy(*_GROUP).applyInPandas(_search(least), _FOUND)
 
 
 def _compare(least: float):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, copies, tile, x = group["id"].to_numpy(), group["copies"].to_numpy(), group["tile"].to_numpy(), unit_rows(group["vector"])
         apart = group["tile_a"].iloc[0] != group["tile_b"].iloc[0]
-        links, root = np.zeros(len(ids), np.int64), ids.copy()
+        links, others, root = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), ids.copy()
         for low in range(0, len(ids), 256):
             own = np.arange(low, min(low + 256, len(ids)))
             near = (x[own] @ x.T >= least) & (tile[own, None] != tile if apart else own[:, None] != np.arange(len(ids)))
-            links[own] = near @ copies
+            links[own], others[own] = near @ copies, near.sum(axis=1)
             root[own] = np.where(near, ids, ids[own, None]).min(axis=1)
-        return pd.DataFrame({"id": ids, "links": links, "root": root})
+        return pd.DataFrame({"id": ids, "links": links, "others": others, "root": root})
 
     return compare
 
 
 def _all_links(classes: DataFrame, least: float) -> DataFrame:
     """As _links, but none is missed: all vectors are in one shard, whose tiles are compared in full."""
-    return _dealt(classes, 1, 1, least).groupBy(*_GROUP).applyInPandas(_compare(least), "id bigint, links bigint, root bigint")
+    return _dealt(classes, 1, 1, least).groupBy(*_GROUP).applyInPandas(_compare(least), _FOUND)
 
 
-def audited_recall(classes: DataFrame, counted: DataFrame, least: float, queries: int = 256) -> float:
-    """The share of all links of a few vectors that were counted, by comparing them with every vector."""
-    asked = counted.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).join(classes, "id").select("id", "vector", "n_links").toArrow()
-    if not asked.num_rows:
-        return 1.0
-    x = unit_rows(asked.column("vector").to_pylist())
+def audited_recall(classes: DataFrame, counted: DataFrame, least: float, enough: int = 128, queries: int = 2048) -> float:
+    """The mean share of a vector's links that were found, over a sample that is compared with every vector.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            if batch.num_rows:
-                total += int(((unit_rows(batch.column("vector").to_pylist()) @ x.T >= least) * batch.column("copies").to_numpy()[:, None]).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([total], pa.int64())], ["n"])
-
-    true = classes.select("copies", "vector").mapInArrow(compare, "n bigint").agg(F.sum("n")).first()[0] - asked.num_rows
-    return sum(asked.column("n_links").to_pylist()) / true if true else 1.0
+    Only links between distinct vectors count, each once, and only vectors that have some.
+    The sample grows until it holds `enough` of those, or _MOST_AUDITED vectors.
+    """
+    while True:
+        asked = counted.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).join(classes, "id").select("vector", "others").toArrow()
+        x = unit_rows(asked.column("vector").to_pylist())
+
+        def compare(batches: Iterator[pa.RecordBatch], x: np.ndarray = x) -> Iterator[pa.RecordBatch]:
+            near = np.zeros(len(x), np.int64)
+            for batch in batches:
+                vectors = batch.column("vector").to_pylist()
+                for low in range(0, len(vectors), 256):
+                    near += (unit_rows(vectors[low:low + 256]) @ x.T >= least).sum(axis=0)
+            at = np.flatnonzero(near)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(near[at])], ["asked", "near"])
+
+        true = np.zeros(len(x), np.int64)
+        if asked.num_rows:
+            sums = classes.select("vector").mapInArrow(compare, "asked bigint, near bigint").groupBy("asked").agg(F.sum("near").alias("near")).toArrow()
+            true[sums.column("asked").to_numpy()] = sums.column("near").to_numpy() - 1  # a vector is near itself
+        linked = true > 0
+        if linked.sum() >= enough or asked.num_rows < queries or queries >= _MOST_AUDITED:
+            return float((asked.column("others").to_numpy()[linked] / true[linked]).mean()) if linked.any() else 1.0
+        queries *= 4
 
 
 def near_copies(vectors: DataFrame, least: float = 0.9, overlap: int = 3, least_recall: float = 0.97,
@@ -240,8 +253,8 @@ def near_copies(vectors: DataFrame, least: float = 0.9, overlap: int = 3, least_
     while True:
         in_full = overlap > _MOST_OVERLAP
         found = saved(_all_links(classes, least) if in_full else _links(classes, total, least, overlap), "vector-links")
-        counted = saved(found.groupBy("id").agg(F.sum("links").alias("links")).join(classes.select("id", "copies"), "id")
-                        .select("id", (F.col("links") + F.col("copies") - 1).alias("n_links")), "link-counts")
+        counted = saved(found.groupBy("id").agg(F.sum("links").alias("links"), F.sum("others").alias("others")).join(classes.select("id", "copies"), "id")
+                        .select("id", "others", (F.col("links") + F.col("copies") - 1).alias("n_links")), "link-counts")
         if in_full or audited_recall(classes, counted, least) >= least_recall:
             break
         overlap *= 2

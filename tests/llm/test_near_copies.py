@@ -143,6 +143,20 @@ def test_all_vectors_are_compared_if_the_search_misses_links(spark, vectors, mon
     assert sorted(map(tuple, embedding_copies.near_copies(table, overlap=24).collect())) == vectors_expected(vectors)
 
 
+def test_audit_sees_missed_links_beside_exact_copies(spark):
+    """Made-up vectors: 30 pairs, of which every other one was missed, and a vector with 5000 copies."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(331, 64))
+    x[30:60] = x[:30] + rng.normal(size=(30, 64)) * 0.1
+    copies = [5000 if k == 330 else 1 for k in range(331)]
+    classes = spark.createDataFrame([(k, c, v.astype("<f8").tobytes()) for k, (c, v) in enumerate(zip(copies, x, strict=True))],
+                                    "id bigint, copies bigint, vector binary")
+    others = [int(k < 60 and k % 2) for k in range(331)]
+    counted = spark.createDataFrame([(k, o, o + c - 1) for k, (o, c) in enumerate(zip(others, copies, strict=True))], "id bigint, others bigint, n_links bigint")
+    for queries in (16, 2048):
+        assert embedding_copies.audited_recall(classes, counted, 0.9, queries=queries) == 0.5
+
+
 def test_no_embeddings(spark):
     assert embedding_copies.near_copies(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
     unusable = spark.createDataFrame([(3, None)], "vec_id bigint, embedding array<float>")
