@@ -18,6 +18,15 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+#: The column that `with_row_numbers` adds.
+ROW = "__row"
+
+
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """The rows with a number each, saved, so that rows with equal or missing ids can be told apart."""
+    return saved(rows.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 #: An id table of at most so many rows (a few dozen MB in memory) goes to every task.
 _BROADCAST_IDS = 1_000_000
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.llm.components import rows_with_ids, saved
+from citeweave.llm.components import ROW, rows_with_ids, saved, with_row_numbers
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -51,5 +51,9 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return rows_with_ids(docs, doc_id, copy_groups(docs, doc_id, text).where("kept").select("doc_id").distinct())
+    """The documents that stay, with all their columns: one row of each group, also where ids are repeated or null."""
+    rows, plain = with_row_numbers(docs), normalized(F.col(text))
+    size = F.char_length(F.coalesce(F.col(text), F.lit("")))
+    order = F.struct((-size).alias("size"), F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), F.col(ROW).alias("row"))
+    first = rows.select(F.md5(plain).alias("hash"), plain.alias("plain"), order.alias("order")).groupBy("hash", "plain").agg(F.min("order").alias("first"))
+    return rows_with_ids(rows, ROW, first.select("first.row")).drop(ROW)

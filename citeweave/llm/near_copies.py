@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import SHINGLE_WORDS, mix, shingle_sets, signed, text_blocks
-from citeweave.llm.components import component_roots, forest_roots, rows_with_ids, saved
+from citeweave.llm.components import ROW, component_roots, forest_roots, rows_with_ids, saved, with_row_numbers
 
 _CERTAINTY = 40.0  # minus the logarithm of the chance that a link shares no sketch shingle
 _LEAST_SHARED = 5
@@ -255,6 +255,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WO
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their component, and those without an id."""
-    kept = near_copy_groups(docs, percent, doc_id=doc_id, text=text).where("doc_id = component_id").select("doc_id").distinct()
-    return rows_with_ids(docs, doc_id, kept.union(docs.sparkSession.createDataFrame([(None,)], "doc_id bigint")))
+    """The documents, with all their columns, that have the smallest id of their component.
+
+    One row of each component stays, also where ids are repeated or null; a null id ranks last.
+    """
+    rows = with_row_numbers(docs)
+    groups = near_copy_groups(rows, percent, doc_id=ROW, text=text).select(F.col("doc_id").alias("row"), "component_id")
+    named = groups.join(rows.select(F.col(ROW).alias("row"), F.col(doc_id).alias("id")), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"))
+    return rows_with_ids(rows, ROW, first.select("first.row")).drop(ROW)

@@ -32,6 +32,11 @@ def test_repeated_rows_and_missing_ids(spark):
     assert found == sorted([(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True), (4, 4, 1, True)], key=str)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (0, "c"), (1, "c"), (None, "ab"), (None, "longer"), (None, "c")], "doc_id bigint, text string")
+    assert sorted(map(tuple, without_copies(rows).collect()), key=str) == [(0, "c"), (1, "a b"), (None, "longer")]
+
+
 def test_empty_table(no_docs):
     assert copy_groups(no_docs).count() == 0
     assert without_copies(no_docs).count() == 0

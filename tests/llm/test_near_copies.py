@@ -79,6 +79,15 @@ def test_one_document_of_each_group_stays(docs):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in near_copy_groups(docs).collect()}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Made-up texts: two groups of near copies under repeated and missing ids."""
+    rng = random.Random(8)
+    one, two = random_text(rng, 100), random_text(rng, 100)
+    rows = [(7, one), (7, one), (7, one + " more"), (None, one), (None, two), (None, two + " more")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id is None, r.text[:50]) for r in kept) == [(False, one[:50]), (True, two[:50])]
+
+
 def test_empty_table(no_docs):
     assert near_copy_groups(no_docs).count() == 0
 
