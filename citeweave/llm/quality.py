@@ -20,6 +20,7 @@ from citeweave.llm.batches import flat_bytes, mix, text_blocks, word_hashes
 from citeweave.llm.samples import bounded_sample, learnable, sigmoid
 
 _BITS = 18
+GRAMS_PER_WORD = 5
 _FORM = np.arange(256, dtype=np.uint8)
 _FORM[ord("a"):ord("z") + 1] = ord("a")
 _FORM[128:] = ord("a")
@@ -29,16 +30,16 @@ _SAME, _FORM_SALT, _PAIR_SALT = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0C
 
 
 def word_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the word n-grams of all texts (four per word), and where each text's begin.
+    """Buckets of the word n-grams of all texts (`GRAMS_PER_WORD` per word), and where each text's begin.
 
-    Per word: the word itself, its form (runs of lower-case letters, capitals, digits and
-    each mark as one character), the pair of its own and the next form, and whether it
-    repeats the word before.
+    Per word: the word itself, the pair of it and the next word, its form (runs of
+    lower-case letters, capitals, digits and each mark as one character), the pair of its
+    own and the next form, and whether it repeats the word before.
     """
     data, at = flat_bytes(column)
     words, word_at = word_hashes(data, at, lower=False)
     if not len(words):
-        return np.empty(0, np.int64), word_at * 4
+        return np.empty(0, np.int64), word_at * GRAMS_PER_WORD
     shape = _FORM[data]
     kept = np.empty(len(shape), bool)
     kept[0], kept[1:] = True, shape[1:] != shape[:-1]
@@ -46,11 +47,11 @@ def word_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     forms, _ = word_hashes(shape[kept], np.concatenate(([0], np.cumsum(kept)))[at], lower=False)
     last = np.zeros(len(words), bool)
     last[word_at[1:][word_at[1:] > 0] - 1] = True
-    following = np.where(last, np.uint64(0), np.roll(forms, -1))
+    next_word, next_form = (np.where(last, np.uint64(0), np.roll(x, -1)) for x in (words, forms))
     first = np.roll(last, 1)
     same = np.where(~first & (words == np.roll(words, 1)), _SAME, np.uint64(1))
-    grams = np.stack([words, mix(forms ^ _FORM_SALT), mix(forms * _PAIR_SALT + following), mix(same)], axis=1)
-    return (grams >> np.uint64(64 - _BITS)).astype(np.int64).ravel(), word_at * 4
+    grams = np.stack([words, mix(words * _PAIR_SALT + next_word), mix(forms ^ _FORM_SALT), mix(forms * _PAIR_SALT + next_form), mix(same)], axis=1)
+    return (grams >> np.uint64(64 - _BITS)).astype(np.int64).ravel(), word_at * GRAMS_PER_WORD
 
 
 @dataclass
@@ -62,9 +63,12 @@ class QualityModel:
 
     def score(self, column: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each text; texts without words get the one of the bias."""
-        grams, at = word_grams(column)
+        return self.score_grams(*word_grams(column))
+
+    def score_grams(self, grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The scores of texts given as `word_grams` does."""
         sums = np.concatenate(([0.0], np.cumsum(self.weights[grams], dtype=np.float64)))
-        return sigmoid(self.bias + np.round((sums[at[1:]] - sums[at[:-1]]) / np.maximum(1, np.diff(at) // 4), 9))
+        return sigmoid(self.bias + np.round((sums[at[1:]] - sums[at[:-1]]) / np.maximum(1, np.diff(at) // GRAMS_PER_WORD), 9))
 
 
 def train_ftrl(examples: list[tuple[np.ndarray, np.ndarray, int]], rate: float = 0.5, smoothing: float = 1.0,
@@ -103,7 +107,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 4
         for block in text_blocks(batches, "text"):
             grams, at = word_grams(block.column("text"))
             rows = [np.unique(grams[a:b], return_counts=True) for a, b in zip(at[:-1], at[1:], strict=True)]
-            parts = [(c / max(1, (b - a) // 4)).astype(np.float32) for (_, c), a, b in zip(rows, at[:-1], at[1:], strict=True)]
+            parts = [(c / max(1, (b - a) // GRAMS_PER_WORD)).astype(np.float32) for (_, c), a, b in zip(rows, at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"), block.column("label"),
                 pa.array([u.astype(np.int32).tobytes() for u, _ in rows], pa.binary()), pa.array([p.tobytes() for p in parts], pa.binary())],
@@ -139,7 +143,10 @@ def quality_scores(docs: DataFrame, model: QualityModel, least: float = 0.3, doc
 
 
 def of_good_quality(docs: DataFrame, model: QualityModel, least: float = 0.3, text: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose score reaches `least`."""
+    """The documents, with all their columns, whose score reaches `least`.
+
+    Null and empty texts have the score of the model's bias. Repeated rows are judged alike; an empty table gives no rows.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):

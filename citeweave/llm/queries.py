@@ -1,6 +1,6 @@
 """The operators over the tables of a folder: functions of (spark, tables_dir).
 
-Tables: documents (doc_id, text, lang), labels (doc_id, quality), pages (page_id, url,
+Tables: documents (doc_id, text, lang, source), labels (doc_id, quality), pages (page_id, url,
 html) and embeddings (vec_id, embedding). Tokenizer files lie in the folder that
 TOKENIZER_DIR names.
 """
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.llm import (
-    bpe_tree, embedding_copies, exact_copies, language, near_copies, packing, quality, token_files, url_filter, warc,
+    bpe_tree, embedding_copies, exact_copies, language, mixing, near_copies, packing, quality, token_files, url_filter, vector_codes, warc,
 )
+from citeweave.llm.components import saved
 from citeweave.llm.samples import learnable
 from citeweave.llm.tokens import tokenizer_file
 from citeweave.sources.store import new_work_dir
@@ -85,3 +86,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = quality.quality_scores(docs, quality.train_quality_model(docs, _table(spark, tables_dir, "labels")))
     return found.select("doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), "score", "predicted")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress all embeddings to codes of eight bytes, with the error that this costs per vector and label."""
+    return vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose how many words a training mix takes of each document, so that every source gets its share."""
+    docs = _table(spark, tables_dir, "documents")
+    sized = saved(mixing.sized_documents(docs, quality.train_quality_model(docs, _table(spark, tables_dir, "labels"))), "sized-documents")
+    return mixing.mix_sources(sized, mixing.alternating_weights(sized))
