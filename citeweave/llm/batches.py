@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _RANDOM = np.random.default_rng(20240229)
@@ -40,6 +40,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text: str, limit: int = BLOCK
             high = max(low + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(low, high - low)
             low, before = high, int(ends[high - 1])
+    pa.default_memory_pool().release_unused()  # worker processes outlive their tasks
 
 
 def texts_of(batch: pa.RecordBatch, text: str) -> list[str]:

@@ -4,6 +4,9 @@ Families, and the languages within each, are told apart by one-versus-one linear
 support vector machines over hashed byte trigrams of the whole text. Closely
 related languages thus have machines of their own, which need not spend weight on
 what separates the families.
+
+The machines always name a language that they have learned. Whether a text is in that language
+at all is told by its fit: how usual its trigrams are in the language's texts.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ FAMILIES = {
 UNDETERMINED = "und"
 _BITS = 12
 _SHARPNESS = 4.0
+_LEAST_SHARE = 1e-5  # share that a trigram has in a language where it was never seen
+_ODDEST = 0.005  # share of the sample that counts as odd
 
 
 def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +71,8 @@ class LanguageModel:
     pairs: list[tuple[str, str]]
     weights: np.ndarray  # one column per pair
     biases: np.ndarray
+    usual: dict[str, np.ndarray]  # per language, the logarithm of each trigram's share
+    least_fit: float
 
     def _decide(self, names: list[str], margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the position of the name that wins most duels, and how sure its closest duel was."""
@@ -81,7 +88,18 @@ class LanguageModel:
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score from 0 to 1."""
+        return self._predict(column, *_trigrams(column))
+
+    def predict_fitting(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The language of each text and a score; `und` also for texts that don't fit the language that they are nearest to."""
         grams, at = _trigrams(column)
+        found, score = self._predict(column, grams, at)
+        for k, (name, low, high) in enumerate(zip(found, at[:-1].tolist(), at[1:].tolist(), strict=True)):
+            if name != UNDETERMINED and self.usual[name][grams[low:high]].mean(dtype=np.float64) < self.least_fit:
+                found[k], score[k] = UNDETERMINED, 0.0
+        return found, score
+
+    def _predict(self, column: pa.Array, grams: np.ndarray, at: np.ndarray) -> tuple[list[str], np.ndarray]:
         margins = np.empty((len(column), len(self.pairs)))
         for k in range(len(self.pairs)):
             sums = np.add.reduceat(self.weights[k][grams], at[:-1], dtype=np.float64)
@@ -123,6 +141,8 @@ def train_language_model(docs: DataFrame, sample_rows: int = 2000, doc_id: str =
     families: dict[str, list[str]] = {}
     for code in languages:
         families.setdefault("family " + family_of.get(code, code), []).append(code)
+    usual = {code: np.log(x[labels == code].mean(axis=0) + _LEAST_SHARE) for code in languages}
+    fits = np.array([shares @ usual[code] for shares, code in zip(x, labels, strict=True)] or [0.0])
     scale = 1.0 / np.sqrt(x.mean(axis=0) + 1e-6) if len(x) else np.ones(1 << _BITS, np.float32)
     x = x * scale
     family = np.array(["family " + family_of.get(code, code) for code in labels], object)
@@ -134,7 +154,13 @@ def train_language_model(docs: DataFrame, sample_rows: int = 2000, doc_id: str =
             pairs.append((a, b))
             weights.append((w * scale).astype(np.float32))
             biases.append(bias)
-    return LanguageModel(families, pairs, np.array(weights), np.array(biases))
+    return LanguageModel(families, pairs, np.array(weights), np.array(biases), usual, _least_fit(fits))
+
+
+def _least_fit(fits: np.ndarray) -> float:
+    """A bound twice as far below the middle as the sample's odd texts are, so that only texts unlike all of the sample fall below it."""
+    middle, odd = np.quantile(fits, [0.5, _ODDEST])
+    return float(middle - max(2 * (middle - odd), 2.0))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -160,11 +186,16 @@ def _predict(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndar
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.0, text: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose language the model can tell with at least this score."""
+    """The documents, with all their columns, that are in a language that the model has learned.
+
+    Null texts, texts without a letter, and texts whose trigrams are unusual in the language that they are
+    nearest to (junk, or a language never learned) go, and so do those below `least_score`. Repeated rows are
+    judged alike; a model that knows no language keeps nothing; an empty table gives no rows.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
-            found, score = _predict(model, block.column(text))
+            found, score = model.predict_fitting(block.column(text)) if model.families else _predict(model, block.column(text))
             yield block.filter(pa.array([f != UNDETERMINED and s >= least_score for f, s in zip(found, score, strict=True)]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -46,9 +46,12 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush():
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= _COMMON
-            return pa.RecordBatch.from_arrays([pa.array(signed(values[often])), pa.array(counts[often])], ["shingle", "n"])
+            values = np.concatenate(sets)
+            sets.clear()
+            values.sort()
+            often = values[:len(values) - _COMMON + 1][values[:len(values) - _COMMON + 1] == values[_COMMON - 1:]] if len(values) >= _COMMON else values[:0]
+            values, counts = np.unique(often, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(signed(values)), pa.array(counts + _COMMON - 1)], ["shingle", "n"])
 
         sets, size = [], 0
         for block in text_blocks(batches, "text"):
@@ -57,7 +60,7 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
                 size += len(found)
             if size >= _RUN:
                 yield flush()
-                sets, size = [], 0
+                size = 0
         if sets:
             yield flush()
 

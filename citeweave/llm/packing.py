@@ -39,21 +39,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, doc_id
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = part_encoder(tokenizer), TaskContext.get().partitionId()
-        seen = np.zeros(size + 1, np.int64)
-        for block in text_blocks(batches, "text"):
-            ids, at = encoder.encode(block.column("text"))
-            rows = []
-            for doc, low, high in zip(block.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
-                own = np.append(ids[low:high], np.uint32(end_id)).astype("<u4")
-                cuts = [0, *range(len(own) % size or size, len(own) + 1, size)]
-                for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc, piece, start, stop - start, zlib.crc32(own[start:stop].tobytes()), task, int(seen[stop - start])))
-                    seen[stop - start] += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()), strict=True)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank"],
-            )
+        task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
+        with part_encoder(tokenizer) as encoder:
+            for block in text_blocks(batches, "text"):
+                ids, at = encoder.encode(block.column("text"))
+                rows = []
+                for doc, low, high in zip(block.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
+                    own = np.append(ids[low:high], np.uint32(end_id)).astype("<u4")
+                    cuts = [0, *range(len(own) % size or size, len(own) + 1, size)]
+                    for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+                        rows.append((doc, piece, start, stop - start, zlib.crc32(own[start:stop].tobytes()), task, int(seen[stop - start])))
+                        seen[stop - start] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()), strict=True)],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank"],
+                )
 
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, PIECE_SCHEMA)
 

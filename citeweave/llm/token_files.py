@@ -72,12 +72,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     width = 4 if wide else 2
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder, index, tokens, at = TaskContext.get().partitionId(), part_encoder(tokenizer), [], 0, 0
+        part, index, tokens, at = TaskContext.get().partitionId(), [], 0, 0
         blocks = text_blocks(batches, "text")
         first = next(blocks, None)
         if first is None:
             return
-        with new_file(folder, f"tokens-{part:06d}", ".records") as (records, out):
+        with part_encoder(tokenizer) as encoder, new_file(folder, f"tokens-{part:06d}", ".records") as (records, out):
             for block in (b for bs in ([first], blocks) for b in bs):
                 ids, ends = encoder.encode(block.column("text"))
                 for doc, low, high in zip(block.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):

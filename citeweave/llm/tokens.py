@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -19,7 +21,7 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 # white space that follows a visible character, and its parts encode as they do in place.
 PART_START = regex.compile(r"(?<=[^\s\x00\x1c-\x1f])(?=[ \n])")
 _UNSAFE = r"\x00|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]"
-_CACHED_PARTS = 600_000
+_CACHED = 400_000  # parts and pieces whose ids an encoder keeps, about 200 bytes each
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,17 +58,16 @@ class PartEncoder:
         self.model = Tokenizer.from_file(path).model
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def _part_ids(self, part: str) -> bytes:
-        found = []
-        for piece in _PIECES.findall(part):
-            ids = self.pieces.get(piece)
+        found, pieces = [], _PIECES.findall(part)
+        for piece in pieces:
+            ids = self.known.get(piece)
             if ids is None:
                 tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-                ids = self.pieces[piece] = array("I", [t.id for t in tokens]).tobytes()
+                ids = self.known[piece] = array("I", [t.id for t in tokens]).tobytes()
             found.append(ids)
-        return b"".join(found)
+        return b"".join(found) if len(found) != 1 else found[0]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin (one more entry than texts)."""
@@ -74,9 +75,8 @@ class PartEncoder:
         coded = parts.dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)
         known, found = self.known, []
-        for cache in (known, self.pieces):
-            if len(cache) > _CACHED_PARTS:
-                cache.clear()
+        if len(known) > _CACHED:
+            known.clear()
         for part in coded.dictionary.to_pylist():
             ids = known.get(part)
             if ids is None:
@@ -91,7 +91,14 @@ class PartEncoder:
         return ids, np.concatenate(([0], ends))[text_at]
 
 
-@lru_cache(maxsize=2)
-def part_encoder(path: str) -> PartEncoder:
-    """One encoder per worker process and file."""
-    return PartEncoder(path)
+_loaded = lru_cache(maxsize=2)(PartEncoder)
+
+
+@contextmanager
+def part_encoder(path: str) -> Iterator[PartEncoder]:
+    """The encoder of this worker process for a file; what it keeps is dropped when the task ends."""
+    encoder = _loaded(path)
+    try:
+        yield encoder
+    finally:
+        encoder.known.clear()
