@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import text_blocks, texts_of
+from citeweave.llm.components import map_texts
 from citeweave.llm.tokens import SPLIT_PATTERN
 
 LEAF_CHARS = 16_384
@@ -102,4 +103,4 @@ def encoded_texts(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.list_(pa.int32()))] * with_ids, names + ["ids"] * with_ids)
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, schema)
+    return map_texts(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")), encode, schema)

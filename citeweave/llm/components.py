@@ -1,9 +1,13 @@
-"""Connected components of a link table, tables saved between steps, and rows picked by a list of ids."""
+"""Connected components of a link table, tables saved between steps, rows picked by a list of ids, and texts sent to Python."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citeweave.sources.store import new_work_dir
 
@@ -18,6 +22,21 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """`rows.mapInArrow` for rows with long texts: tasks get batches of a few MB instead of 10,000 rows of any size.
+
+    Spark reads that bound from the session, so it is lowered there if it is larger.
+    """
+    conf = rows.sparkSession.conf
+    if int(conf.get(_BATCH_SETTING, None) or _BATCH_BYTES + 1) > _BATCH_BYTES:
+        conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 #: The column that `with_row_numbers` adds.
 ROW = "__row"
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import flat_bytes, text_blocks
+from citeweave.llm.components import map_texts
 from citeweave.llm.samples import bounded_sample, learnable, sigmoid
 
 #: Languages of one family by ISO 639-1 code; any other language is a family of its own.
@@ -133,7 +134,7 @@ def train_language_model(docs: DataFrame, sample_rows: int = 2000, doc_id: str =
             shares = [(np.bincount(grams[a:b], minlength=1 << _BITS) / (b - a)).astype(np.float32) for a, b in zip(at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([block.column("lang"), pa.array([s.tobytes() for s in shares], pa.binary())], ["lang", "shares"])
 
-    sample = bounded_sample(rows, "doc_id", "lang", sample_rows).mapInArrow(count, "lang string, shares binary").toArrow()
+    sample = map_texts(bounded_sample(rows, "doc_id", "lang", sample_rows), count, "lang string, shares binary").toArrow()
     labels = np.array(sample.column("lang").to_pylist(), object)
     x = np.frombuffer(b"".join(sample.column("shares").to_pylist()), np.float32).reshape(len(labels), 1 << _BITS)
     languages = sorted(set(labels.tolist()))
@@ -176,7 +177,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(found, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+    return map_texts(rows, predict, "doc_id bigint, lang_pred string, score double")
 
 
 def _predict(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -198,4 +199,4 @@ def with_known_language(docs: DataFrame, model: LanguageModel, least_score: floa
             found, score = model.predict_fitting(block.column(text)) if model.families else _predict(model, block.column(text))
             yield block.filter(pa.array([f != UNDETERMINED and s >= least_score for f, s in zip(found, score, strict=True)]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

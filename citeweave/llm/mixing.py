@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import text_blocks
-from citeweave.llm.components import saved
+from citeweave.llm.components import map_texts, saved
 from citeweave.llm.looked_up import looked_up
 from citeweave.llm.quality import GRAMS_PER_WORD, QualityModel, word_grams
 from citeweave.llm.running_sums import running_sums
@@ -35,7 +35,7 @@ def sized_documents(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id"
                 [block.column("doc_id"), block.column("source"), pa.array(np.diff(at) // GRAMS_PER_WORD), pa.array(model.score_grams(grams, at))], ["doc_id", "source", "size", "quality"])
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
-    return rows.mapInArrow(measure, "doc_id bigint, source string, size bigint, quality double")
+    return map_texts(rows, measure, "doc_id bigint, source string, size bigint, quality double")
 
 
 def alternating_weights(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import SHINGLE_WORDS, mix, shingle_sets, signed, text_blocks
-from citeweave.llm.components import ROW, component_roots, forest_roots, rows_with_ids, saved, with_row_numbers
+from citeweave.llm.components import ROW, component_roots, forest_roots, map_texts, rows_with_ids, saved, with_row_numbers
 
 _CERTAINTY = 40.0  # minus the logarithm of the chance that a link shares no sketch shingle
 _LEAST_SHARED = 5
@@ -64,7 +64,7 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
         if sets:
             yield flush()
 
-    seen = docs.select("text").mapInArrow(count, "shingle bigint, n bigint")
+    seen = map_texts(docs.select("text"), count, "shingle bigint, n bigint")
     top = seen.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(_MOST_COMMON).toArrow()
     shingles = top.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(shingles)
@@ -106,7 +106,7 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists, pa.array(whole)],
                 ["doc_id", "size", "digest", "tokens", "whole"])
 
-    return docs.mapInArrow(make, "doc_id bigint, size bigint, digest binary, tokens array<bigint>, whole boolean")
+    return map_texts(docs, make, "doc_id bigint, size bigint, digest binary, tokens array<bigint>, whole boolean")
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,7 +131,7 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
             found = [s.tobytes() for s in shingle_sets(block.column("text"), words)]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    return saved(rows_with_ids(docs, "doc_id", ids).mapInArrow(read, "id bigint, shingles binary"), "shingle-sets")
+    return saved(map_texts(rows_with_ids(docs, "doc_id", ids), read, "id bigint, shingles binary"), "shingle-sets")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -150,7 +150,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     sets = _shingles_of(docs, pairs.select(F.explode(F.array("a", "b"))).distinct(), words)
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
-    return joined.select("a", "b", "one", "other").mapInArrow(compare, "a bigint, b bigint")
+    return map_texts(joined.select("a", "b", "one", "other"), compare, "a bigint, b bigint")
 
 
 def _block_links(block: list[dict], others: list[dict], percent: int) -> Iterator[tuple[int, int]]:
@@ -189,7 +189,7 @@ def _links_into(passed: DataFrame, members: DataFrame, docs: DataFrame, words: i
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     meeting = blocks(passed, "one").drop("block").join(blocks(wanted, "other").drop("block"), "group")
-    return meeting.select("one", "other").mapInArrow(compare, "a bigint, b bigint")
+    return map_texts(meeting.select("one", "other"), compare, "a bigint, b bigint")
 
 
 def _members(sets: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import text_blocks
+from citeweave.llm.components import map_texts
 from citeweave.llm.tokens import part_encoder
 from citeweave.sources.store import new_work_dir
 
@@ -55,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, doc_id
                     ["doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank"],
                 )
 
-    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, PIECE_SCHEMA)
+    return map_texts(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")), encode, PIECE_SCHEMA)
 
 
 def full_patterns(size: int) -> np.ndarray:

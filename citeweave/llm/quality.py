@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import flat_bytes, mix, text_blocks, word_hashes
+from citeweave.llm.components import map_texts
 from citeweave.llm.samples import bounded_sample, learnable, sigmoid
 
 _BITS = 18
@@ -115,8 +116,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 4
 
     # The chosen labels are bounded by `sample_rows`, so they may go to every task.
     sample = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("__id"))
-    found = sample.select(F.col("doc_id").cast("bigint"), "text", "label").mapInArrow(
-        count, "doc_id bigint, label int, buckets binary, shares binary").toArrow().to_pylist()
+    found = map_texts(
+        sample.select(F.col("doc_id").cast("bigint"), "text", "label"), count, "doc_id bigint, label int, buckets binary, shares binary").toArrow().to_pylist()
     found.sort(key=lambda r: (mix(np.array([r["doc_id"]], np.int64).view(np.uint64))[0], r["label"]))
     examples = [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32), r["label"]) for r in found]
     model = train_ftrl(examples)
@@ -139,7 +140,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, least: float = 0.3, doc
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(score), pa.array((score >= least).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(judge, "doc_id bigint, score double, predicted int")
+    return map_texts(rows, judge, "doc_id bigint, score double, predicted int")
 
 
 def of_good_quality(docs: DataFrame, model: QualityModel, least: float = 0.3, text: str = "text") -> DataFrame:
@@ -152,4 +153,4 @@ def of_good_quality(docs: DataFrame, model: QualityModel, least: float = 0.3, te
         for block in text_blocks(batches, text):
             yield block.filter(pa.array(model.score(block.column(text)) >= least))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import text_blocks
+from citeweave.llm.components import map_texts
 from citeweave.llm.shared_files import new_file, shared_file
 from citeweave.llm.tokens import part_encoder
 
@@ -96,7 +97,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
     )
-    ordered.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
+    map_texts(ordered, write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
     return docs.sparkSession.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
 
 

@@ -21,7 +21,7 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 # white space that follows a visible character, and its parts encode as they do in place.
 PART_START = regex.compile(r"(?<=[^\s\x00\x1c-\x1f])(?=[ \n])")
 _UNSAFE = r"\x00|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]"
-_CACHED = 400_000  # parts and pieces whose ids an encoder keeps, about 200 bytes each
+_CACHED = 300_000  # parts and pieces whose ids an encoder keeps, about 200 bytes each
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
