@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.text import BOOK_CHAPTER, JOURNAL_ARTICLE, PROCEEDINGS_PAPER
 from citeweave.operators import citations as cit
-from citeweave.operators import lookups, uploads, views
+from citeweave.operators import impact, lookups, uploads, views
 from citeweave.operators.catalog import Catalog, build_catalog
 from citeweave.sources.store import new_work_dir, read_version, write_version
 from citeweave.sources.tables import Uploads
@@ -342,6 +342,21 @@ def citation_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cit.citation_counts_by_year(catalog_from_tables(spark, tables_dir))
 
 
+def publication_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which publications matter most, if a citation from an influential work counts more."""
+    return impact.publication_rank(catalog_from_tables(spark, tables_dir))
+
+
+def author_citation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers, citations and h-index of every author."""
+    return impact.author_citation_impact(catalog_from_tables(spark, tables_dir, NESTING))
+
+
+def journal_impact_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the recent articles of each journal were cited in each year."""
+    return impact.journal_impact_factor(catalog_from_tables(spark, tables_dir))
+
+
 def publications_by_venue_title(
     spark: SparkSession, tables_dir: str, title: str = DEMO_VENUE_TITLE, publisher_id: str = DEMO_PUBLISHER
 ) -> DataFrame:
