@@ -3,81 +3,39 @@
 Each job reads its upload tables as streams, tags every row with its kind and
 unions them by name into one stream, so one micro-batch can carry publication lines and
 enrichment lists together and a single `foreachBatch` sink keeps all the state
-consistent. The state (winning lines and lists, plus the maintained table) is a
-versioned folder: every micro-batch writes a new version named by its batch id
-and commits it with a marker only after all its tables were written.
+consistent. The state (winning lines and lists, plus the maintained table) lies in buckets
+by DOI (see `sources.buckets`). A micro-batch reads and writes only the buckets of the DOIs that it
+brings, and commits all tables as one version.
 
-Restart safety: the stream's checkpoint records which files each batch read.
-When a batch is replayed after a stop, the sink finds that batch's committed
+Restart safety: the stream's checkpoint records which files each batch read, and version n + 1
+is that of batch n. When a batch is replayed after a stop, the sink finds its
 version and does nothing, so no upload is lost or applied twice. Because a
 winner is a maximum over (upload_id, row_no), batches may also arrive in any
 order or split.
-
-Each batch re-decides only the keys it touches: other rows pass through, and
-derived rows (authorships, citation counts) are recomputed only for the DOIs
-whose inputs changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from citeweave.functions.text import blank_to_null
 from citeweave.operators.catalog import current_authorships, current_publications
-from citeweave.operators.loading import merge_publications, winning_lists
+from citeweave.operators.loading import winning_lines, winning_lists
 from citeweave.operators.uploads import quarantine
-from citeweave.sources.store import current_version, read_version, write_version
+from citeweave.sources.buckets import Version, bucket_of, commit, current, read_table, with_changes
+from citeweave.sources.store import ensure_checkpoint_dir
 
 LINES = "lines"
 QUARANTINE = "quarantine"
-
-
-def _batch_prefix(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
-
-
-class VersionedState:
-    """A folder of committed versions, one per micro-batch, each holding the same set of tables.
-
-    Batch ids grow by one and versions are committed in batch order, so a batch
-    is committed exactly when the newest committed version's batch id is at
-    least its id. The folder is listed once, when the sink first needs it;
-    afterwards the sink tracks its own commits.
-    """
-
-    def __init__(self, root: str, tables: list[str], partition_by: dict[str, str] | None = None):
-        self.root = root.rstrip("/")
-        self.tables = list(tables)
-        self.partition_by = partition_by or {}
-        self._version: str | None = None
-        self._listed = False
-
-    def _newest(self, spark: SparkSession) -> str | None:
-        if not self._listed:
-            self._version = current_version(spark, self.root, "b*")
-            self._listed = True
-        return self._version
-
-    @staticmethod
-    def _batch_of(version: str) -> int:
-        return int(version.rstrip("/").rsplit("/", 1)[-1][1:13])
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        newest = self._newest(spark)
-        return newest is not None and self._batch_of(newest) >= batch_id
-
-    def latest(self, spark: SparkSession) -> dict[str, DataFrame] | None:
-        version = self._newest(spark)
-        return None if version is None else read_version(spark, version, self.tables)
-
-    def commit(self, spark: SparkSession, batch_id: int, tables: dict[str, DataFrame]) -> str:
-        self._version = write_version(spark, self.root, tables, self.partition_by, _batch_prefix(batch_id))
-        self._listed = True
-        return self._version
+AUTHOR_LISTS = "author_lists"
+AUTHORSHIPS = "authorships"
+REFERENCE_LISTS = "reference_lists"
+COUNTS = "citation_counts"
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
@@ -90,167 +48,138 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _rows(batch: DataFrame, kind: str, schema) -> DataFrame:
+def _rows(batch: DataFrame, kind: str, schema: StructType) -> DataFrame:
     return batch.where(F.col("kind") == kind).select(*schema.fieldNames())
 
 
-def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def _buckets(dois: list[DataFrame], base: Version) -> set[int]:
+    """The buckets of all DOIs in tables of one column."""
+    places = reduce(DataFrame.union, dois).toDF("doi").select(bucket_of(F.col("doi"), base.buckets).alias("bucket")).distinct()
+    return {r.bucket for r in places.collect()}  # at most one row per bucket
 
 
-def _merge_lists(existing: DataFrame, batch: DataFrame, list_col: str) -> tuple[DataFrame, DataFrame]:
-    """(new list state, touched DOIs): only the batch's DOIs are re-decided."""
-    touched = batch.select("doi").distinct()
-    untouched = existing.join(touched, "doi", "left_anti")
-    contenders = existing.join(touched, "doi", "left_semi").unionByName(batch)
-    return untouched.unionByName(winning_lists(contenders, list_col)), touched
+def _stored(spark: SparkSession, base: Version, name: str, like: DataFrame, touched: set[int]) -> DataFrame:
+    """The rows that a version has in some buckets of a table; none if it doesn't have the table yet."""
+    return read_table(spark, base, name, touched) if name in base.folders else like.where("false")
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+Merge = Callable[[DataFrame, Version], tuple[dict[str, tuple[DataFrame, Column]], dict[str, set[int]]]]
+
+
+def _start(streams: dict[str, DataFrame], merge: Merge, root: str, checkpoint: str, available_now: bool, name: str, buckets: int) -> StreamingQuery:
+    """Start a stream whose batches are merged into the buckets of `root`."""
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        base = current(spark, root, buckets)
+        if base.number > batch_id:
+            return
+        if commit(spark, root, with_changes(spark, root, base, *merge(batch, base))) is None:
+            raise RuntimeError(f"another stream writes to {root}")
 
-# ---------------------------------------------------------------- publications
+    writer = tagged_union(streams).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def publication_upserts(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def publication_upserts(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Keep the publications table upserted from a stream of publication lines.
 
     Each version holds the winning lines (with their upload_id and row_no, so
     later merges can still order them) and the batch's quarantined lines.
     """
     schema = lines.schema
-    state = VersionedState(root, [LINES, QUARANTINE], {LINES: "publication_year"})
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if state.committed(spark, batch_id):
-            return
-        latest = state.latest(spark)
-        existing = latest[LINES] if latest else _empty(spark, schema)
+    def merge(batch: DataFrame, base: Version):
         rows = _rows(batch, LINES, schema)
-        merged = merge_publications(existing.select(*schema.fieldNames()), rows)
-        state.commit(spark, batch_id, {LINES: merged, QUARANTINE: quarantine(rows)})
+        news = winning_lines(rows).checkpoint()
+        touched = _buckets([news.select("id")], base)
+        merged = winning_lines(_stored(batch.sparkSession, base, LINES, news, touched).unionByName(news))
+        refused = quarantine(rows)
+        return {LINES: (merged, F.col("id")), QUARANTINE: (refused, F.col("upload_id"))}, {LINES: touched, QUARANTINE: set(range(base.buckets))}
 
-    return _start(tagged_union({LINES: lines}), sink, checkpoint, available_now, "publication_upserts")
+    return _start({LINES: lines}, merge, root, checkpoint, available_now, "publication_upserts", buckets)
 
 
 def read_publications(spark: SparkSession, root: str) -> DataFrame | None:
     """The current publications table of a publication_upserts folder."""
-    latest = VersionedState(root, [LINES]).latest(spark)
-    return None if latest is None else current_publications(latest[LINES])
-
-
-# ---------------------------------------------------------------- authorships
-
-
-AUTHOR_LISTS = "author_lists"
-AUTHORSHIPS = "authorships"
+    version = current(spark, root)
+    return current_publications(read_table(spark, version, LINES)) if version.number else None
 
 
 def authorship_upserts(lines: DataFrame, author_lists: DataFrame, root: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Keep the authorships table upserted from streams of publication lines and author lists.
 
     Lists whose publication has not arrived stay in the list state (pending)
     and produce authorships in the batch that loads the publication.
     """
     line_schema, list_schema = lines.schema, author_lists.schema
-    state = VersionedState(root, [LINES, AUTHOR_LISTS, AUTHORSHIPS])
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, base: Version):
         spark = batch.sparkSession
-        if state.committed(spark, batch_id):
-            return
-        latest = state.latest(spark) or {}
-        old_lines = latest.get(LINES, _empty(spark, line_schema)).select(*line_schema.fieldNames())
-        old_lists = latest.get(AUTHOR_LISTS, _empty(spark, list_schema)).select(*list_schema.fieldNames())
-        new_lines_rows = _rows(batch, LINES, line_schema)
-        new_list_rows = _rows(batch, AUTHOR_LISTS, list_schema)
-        all_lines = merge_publications(old_lines, new_lines_rows)
-        all_lists, list_dois = _merge_lists(old_lists, new_list_rows, "authors")
-        touched = list_dois.unionByName(
-            new_lines_rows.select(blank_to_null("id").alias("doi")).where(F.col("doi").isNotNull())
-        ).distinct()
-        pubs = current_publications(all_lines.join(touched.select(F.col("doi").alias("id")), "id", "left_semi"))
-        fresh = current_authorships(all_lists.join(touched, "doi", "left_semi"), pubs)
-        old = latest.get(AUTHORSHIPS)
-        kept = old.join(touched, "doi", "left_anti") if old is not None else None
-        authorships = fresh if kept is None else kept.unionByName(fresh)
-        state.commit(spark, batch_id, {LINES: all_lines, AUTHOR_LISTS: all_lists, AUTHORSHIPS: authorships})
-
-    stream = tagged_union({LINES: lines, AUTHOR_LISTS: author_lists})
-    return _start(stream, sink, checkpoint, available_now, "authorship_upserts")
-
-
-def read_authorships(spark: SparkSession, root: str) -> DataFrame | None:
-    latest = VersionedState(root, [AUTHORSHIPS]).latest(spark)
-    return None if latest is None else latest[AUTHORSHIPS]
-
+        new_lines = winning_lines(_rows(batch, LINES, line_schema)).checkpoint()
+        new_lists = winning_lists(_rows(batch, AUTHOR_LISTS, list_schema), "authors").checkpoint()
+        touched = _buckets([new_lines.select("id"), new_lists.select("doi")], base)
+        all_lines = winning_lines(_stored(spark, base, LINES, new_lines, touched).unionByName(new_lines))
+        all_lists = winning_lists(_stored(spark, base, AUTHOR_LISTS, new_lists, touched).unionByName(new_lists), "authors")
+        tables = {LINES: (all_lines, F.col("id")), AUTHOR_LISTS: (all_lists, F.col("doi")),
+                  AUTHORSHIPS: (current_authorships(all_lists, current_publications(all_lines)), F.col("doi"))}
+        return tables, dict.fromkeys(tables, touched)
 
-# ---------------------------------------------------------------- citation counts
+    return _start({LINES: lines, AUTHOR_LISTS: author_lists}, merge, root, checkpoint, available_now, "authorship_upserts", buckets)
 
 
-REFERENCE_LISTS = "reference_lists"
-COUNTS = "citation_counts"
+def read_authorships(spark: SparkSession, root: str) -> DataFrame | None:
+    version = current(spark, root)
+    return read_table(spark, version, AUTHORSHIPS) if version.number else None
 
 
-def _edges(lists: DataFrame) -> DataFrame:
-    raw = lists.select(F.col("doi").alias("citing_doi"), F.explode("cited_dois").alias("raw"))
+def _edges(lists: DataFrame, changed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct references of the changed publications, if they are loaded."""
+    loaded = lines.select(F.col("id").alias("doi"))
+    raw = lists.join(changed, "doi", "left_semi").join(loaded, "doi", "left_semi").select("doi", F.explode("cited_dois").alias("raw"))
     cited = F.regexp_replace("raw", r"^\s+|\s+$", "")
-    return raw.select("citing_doi", cited.alias("cited_doi")).where(F.col("cited_doi") != "")
+    return raw.select("doi", cited.alias("cited_doi")).where(F.col("cited_doi") != "").distinct()
 
 
 def citation_count_upserts(lines: DataFrame, reference_lists: DataFrame, root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Keep incoming citation counts current from streams of publication lines and reference lists.
 
     A revised list replaces the earlier one (its dropped edges stop counting);
-    an edge counts once both its DOIs are loaded, whichever arrives first. Only
-    the cited DOIs whose edges or ends changed are recounted.
+    an edge counts once both its DOIs are loaded, whichever arrives first. Each batch adds to the stored
+    counts the edges that it brings and subtracts those that it removes, so other lists
+    are never read again. Counts of DOIs that aren't loaded yet are kept, and left out on reading.
     """
     line_schema, list_schema = lines.schema, reference_lists.schema
-    state = VersionedState(root, [LINES, REFERENCE_LISTS, COUNTS])
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, base: Version):
         spark = batch.sparkSession
-        if state.committed(spark, batch_id):
-            return
-        latest = state.latest(spark) or {}
-        old_lines = latest.get(LINES, _empty(spark, line_schema)).select(*line_schema.fieldNames())
-        old_lists = latest.get(REFERENCE_LISTS, _empty(spark, list_schema)).select(*list_schema.fieldNames())
-        line_rows = _rows(batch, LINES, line_schema)
-        list_rows = _rows(batch, REFERENCE_LISTS, list_schema)
-        all_lines = merge_publications(old_lines, line_rows)
-        all_lists, citing = _merge_lists(old_lists, list_rows, "cited_dois")
-        loaded = all_lines.select(F.col("id").alias("doi"))
-        arrived = line_rows.select(blank_to_null("id").alias("doi")).where(F.col("doi").isNotNull()).distinct()
-        # Cited DOIs whose count may change: ends of old and new edges of revised
-        # lists, publications that just loaded, and what those publications cite.
-        changed_lists = citing.unionByName(arrived).distinct()
-        affected = (
-            _edges(old_lists.join(changed_lists, "doi", "left_semi")).select("cited_doi")
-            .unionByName(_edges(all_lists.join(changed_lists, "doi", "left_semi")).select("cited_doi"))
-            .unionByName(arrived.select(F.col("doi").alias("cited_doi")))
-            .distinct()
-        )
-        edges = (
-            _edges(all_lists)
-            .join(affected, "cited_doi", "left_semi")
-            .join(loaded.select(F.col("doi").alias("citing_doi")), "citing_doi", "left_semi")
-            .join(loaded.select(F.col("doi").alias("cited_doi")), "cited_doi", "left_semi")
-        )
-        fresh = edges.groupBy("cited_doi").agg(F.count_distinct("citing_doi").alias("citations"))
-        old = latest.get(COUNTS)
-        counts = fresh if old is None else old.join(affected, "cited_doi", "left_anti").unionByName(fresh)
-        state.commit(spark, batch_id, {LINES: all_lines, REFERENCE_LISTS: all_lists, COUNTS: counts})
-
-    stream = tagged_union({LINES: lines, REFERENCE_LISTS: reference_lists})
-    return _start(stream, sink, checkpoint, available_now, "citation_count_upserts")
+        new_lines = winning_lines(_rows(batch, LINES, line_schema)).checkpoint()
+        new_lists = winning_lists(_rows(batch, REFERENCE_LISTS, list_schema), "cited_dois").checkpoint()
+        touched = _buckets([new_lines.select("id"), new_lists.select("doi")], base)
+        old_lines = _stored(spark, base, LINES, new_lines, touched)
+        old_lists = _stored(spark, base, REFERENCE_LISTS, new_lists, touched)
+        all_lines = winning_lines(old_lines.unionByName(new_lines))
+        all_lists = winning_lists(old_lists.unionByName(new_lists), "cited_dois")
+        changed = new_lines.select(F.col("id").alias("doi")).union(new_lists.select("doi")).distinct()
+        gained = _edges(all_lists, changed, all_lines).withColumn("citations", F.lit(1).cast("bigint"))
+        lost = _edges(old_lists, changed, old_lines).withColumn("citations", F.lit(-1).cast("bigint"))
+        total = F.sum("citations").alias("citations")
+        difference = gained.unionByName(lost).groupBy("cited_doi").agg(total).where("citations != 0").checkpoint()
+        recounted = _buckets([difference.select("cited_doi")], base)
+        counts = _stored(spark, base, COUNTS, difference, recounted).unionByName(difference).groupBy("cited_doi").agg(total).where("citations > 0")
+        tables = {LINES: (all_lines, F.col("id")), REFERENCE_LISTS: (all_lists, F.col("doi")), COUNTS: (counts, F.col("cited_doi"))}
+        return tables, {LINES: touched, REFERENCE_LISTS: touched, COUNTS: recounted}
+
+    return _start({LINES: lines, REFERENCE_LISTS: reference_lists}, merge, root, checkpoint, available_now, "citation_count_upserts", buckets)
 
 
 def read_citation_counts(spark: SparkSession, root: str) -> DataFrame | None:
-    latest = VersionedState(root, [COUNTS]).latest(spark)
-    return None if latest is None else latest[COUNTS]
+    """Incoming citations per loaded DOI."""
+    version = current(spark, root)
+    if not version.number:
+        return None
+    return read_table(spark, version, COUNTS).join(read_table(spark, version, LINES).select(F.col("id").alias("cited_doi")), "cited_doi", "left_semi")
