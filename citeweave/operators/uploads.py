@@ -6,10 +6,13 @@ Verbatim repeats share their line key ((upload_id, row_no) for CSV lines,
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.text import blank_to_null, infer_type, normalize_label, trim_to_null
+from citeweave.sources.tables import Uploads
 
 TEXT_COLUMNS = ("id", "title", "type", "publication_venue", "venue_type", "publisher", "event")
 LABEL_COLUMNS = ("issue", "volume", "chapter")
@@ -141,3 +144,29 @@ def flatten_publishers(publisher_entries: DataFrame) -> DataFrame:
     return publisher_entries.select(
         "upload_id", "map_key", effective_publisher_id().alias("publisher_id"), "name"
     )
+
+
+def cited_by(received: Uploads, dois: list[str]) -> DataFrame:
+    """The DOIs in any reference list that was ever sent for some publications."""
+    lists = received.reference_lists.where(F.col("doi").isin(dois))
+    return lists.select(F.explode("cited_dois").alias("raw")).select(trim_to_null("raw").alias("doi")).where("doi is not null").distinct()
+
+
+def uploads_about(received: Uploads, dois: list[str]) -> Uploads:
+    """The upload rows that the full records of a few publications depend on.
+
+    Besides their own rows these are the lines of what they cite, which tell whether it is loaded,
+    and the author lists that name one of their authors, since people go by one name throughout the catalog.
+    """
+    own = F.col("doi").isin(dois)
+    people = received.author_lists.where(own).select(F.explode("authors.orcid").alias("orcid")).select(trim_to_null("orcid").alias("orcid"))
+    orcids = [r.orcid for r in people.where("orcid is not null").distinct().collect()]  # the authors of a few publications
+    known = F.coalesce(F.exists("authors", lambda a: trim_to_null(a["orcid"]).isin(orcids)), F.lit(False))
+    together = received.author_lists.where(own | known).select("doi").distinct()
+    needed = together.union(cited_by(received, dois)).distinct()
+    lines = received.pub_records
+    others = lines.where(~F.col("id").isin(dois)).join(needed.withColumnRenamed("doi", "id"), "id", "left_semi").select(*lines.columns)
+    return replace(
+        received, pub_records=lines.where(F.col("id").isin(dois)).unionByName(others),
+        author_lists=received.author_lists.join(together, "doi", "left_semi").select(*received.author_lists.columns),
+        venue_id_lists=received.venue_id_lists.where(own), reference_lists=received.reference_lists.where(own))

@@ -55,6 +55,11 @@ def catalog_from_tables(spark: SparkSession, tables_dir: str, materialize=LINKIN
     return build_catalog(Uploads.read(spark, tables_dir), materialize)
 
 
+def _catalog_about(spark: SparkSession, tables_dir: str, dois: list[str]) -> Catalog:
+    """A catalog that holds all that the records of a few publications need; other upload rows are filtered out first."""
+    return build_catalog(uploads.uploads_about(Uploads.read(spark, tables_dir), dois), NESTING)
+
+
 def dois_frame(spark: SparkSession, dois) -> DataFrame:
     return spark.createDataFrame([(d,) for d in dois], "doi string")
 
@@ -249,7 +254,7 @@ def proceedings_by_event(spark: SparkSession, tables_dir: str, text: str = DEMO_
 
 
 def publication_authors(spark: SparkSession, tables_dir: str, doi: str = DEMO_DOI) -> DataFrame:
-    return lookups.publication_authors(catalog_from_tables(spark, tables_dir, NESTING), doi)
+    return lookups.publication_authors(_catalog_about(spark, tables_dir, [doi]), doi)
 
 
 def distinct_publishers(spark: SparkSession, tables_dir: str, dois=DEMO_PUBLISHER_DOIS) -> DataFrame:
@@ -260,7 +265,7 @@ def distinct_publishers(spark: SparkSession, tables_dir: str, dois=DEMO_PUBLISHE
 
 
 def publication_by_doi(spark: SparkSession, tables_dir: str, doi: str = DEMO_DOI) -> DataFrame:
-    return lookups.publication_by_doi(catalog_from_tables(spark, tables_dir, NESTING), doi)
+    return lookups.publication_by_doi(_catalog_about(spark, tables_dir, [doi]), doi)
 
 
 def filter_equals(
@@ -290,7 +295,9 @@ def most_cited_who_and_where(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cited_publications(spark: SparkSession, tables_dir: str, roots=DEMO_ROOTS) -> DataFrame:
-    return cit.cited_publications(catalog_from_tables(spark, tables_dir, NESTING), dois_frame(spark, roots))
+    """The records of what some publications cite. What they cite is bounded by their reference lists."""
+    cited = [r.doi for r in uploads.cited_by(Uploads.read(spark, tables_dir), list(roots)).collect()]
+    return cit.cited_publications(_catalog_about(spark, tables_dir, [*roots, *cited]), dois_frame(spark, roots))
 
 
 def citation_closure(spark: SparkSession, tables_dir: str, roots=DEMO_ROOTS, max_depth: int = 2) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators import profile, uploads, views
 from citeweave.plans.catalog_jobs import catalog_from_tables
+from citeweave.sources.store import ensure_checkpoint_dir
 from citeweave.sources.tables import Uploads
 
 # Columns of the publication lines that the input profiles cover.
@@ -68,7 +69,9 @@ def top_authors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 
 def papers_per_author_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
-    return profile.equal_width_histogram(papers_per_author(spark, tables_dir), "papers", bins)
+    """How many people have how many papers. The papers per person are saved once, as the bins need their range first."""
+    ensure_checkpoint_dir(spark)
+    return profile.equal_width_histogram(papers_per_author(spark, tables_dir).select("papers").checkpoint(), "papers", bins)
 
 
 def authors_per_publication(spark: SparkSession, tables_dir: str) -> DataFrame:

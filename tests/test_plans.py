@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.catalog import build_catalog
 from citeweave.operators.lookups import publications_in_year
+from citeweave.operators.uploads import uploads_about
 from citeweave.plans import catalog_jobs as cj
 from citeweave.plans import graph_jobs as gj
+from citeweave.plans import profile_jobs as pj
 from citeweave.sources.store import new_work_dir, read_catalog, write_catalog
 from citeweave.sources.tables import Uploads
 
@@ -43,6 +45,18 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, fixture_tables
     assert pushed and "upload_id" in pushed[0]
 
 
+def test_records_of_a_few_publications_filter_the_uploads_first(spark, fixture_tables):
+    about = uploads_about(Uploads.read(spark, fixture_tables), ["doi:A"])
+    for table, key in ((about.pub_records, "id"), (about.venue_id_lists, "doi"), (about.reference_lists, "doi")):
+        text = plan_text(table)
+        assert f"EqualTo({key},doi:A)" in text or f"In({key}" in text
+    assert about.pub_records.count() < Uploads.read(spark, fixture_tables).pub_records.count()
+
+
+def test_histogram_reads_saved_counts(spark, fixture_tables):
+    assert "parquet" not in plan_text(pj.papers_per_author_histogram(spark, fixture_tables))
+
+
 def test_saved_catalog_prunes_year_partitions(spark, fixture_tables):
     cat = build_catalog(Uploads.read(spark, fixture_tables))
     version = write_catalog(spark, cat, new_work_dir(spark, "plans"))
