@@ -237,3 +237,23 @@ def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFr
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles (Greenwald-Khanna sketch, rank error about 1/accuracy) as one row."""
     return df.agg(F.percentile_approx(col, probs, accuracy).alias("q"))
+
+
+#: Sketches of 2 ** 14 registers: one standard deviation of a distinct count is below 1 %.
+_SKETCH_SIZE = 14
+
+
+def upload_profiles(lines: DataFrame, cols: list[str]) -> DataFrame:
+    """Per upload and column: lines, non_null, and a sketch of the distinct values that can be merged with others."""
+    wide = lines.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count(c).alias(f"n_{c}") for c in cols], *[F.hll_sketch_agg(c, _SKETCH_SIZE).alias(f"s_{c}") for c in cols])
+    rows = [F.struct(F.lit(c).alias("column"), "lines", F.col(f"n_{c}").alias("non_null"), F.col(f"s_{c}").alias("sketch")) for c in cols]
+    return wide.select("upload_id", F.inline(F.array(*rows)))
+
+
+def profiles_so_far(profiles: DataFrame) -> DataFrame:
+    """What `upload_profiles` says of each upload and all before it together, with distinct_values as an estimate."""
+    so_far = Window.partitionBy("column").orderBy("upload_id").rowsBetween(Window.unboundedPreceding, 0)  # one row per upload
+    return profiles.select(
+        "upload_id", "column", F.sum("lines").over(so_far).alias("lines"), F.sum("non_null").over(so_far).alias("non_null"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("distinct_values"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators import profile, uploads, views
 from citeweave.plans.catalog_jobs import catalog_from_tables
-from citeweave.sources.store import ensure_checkpoint_dir
+from citeweave.sources.store import ensure_checkpoint_dir, new_work_dir
 from citeweave.sources.tables import Uploads
 
 # Columns of the publication lines that the input profiles cover.
@@ -97,3 +97,17 @@ def approx_year_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = uploads.valid_lines(_lines(spark, tables_dir))
     q = profile.approx_quantiles(valid, "publication_year", [0.25, 0.5, 0.75])
     return q.select(*[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("q25", "q50", "q75"))])
+
+
+def profile_by_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the columns of the publication lines fill up with each upload.
+
+    The profile of every upload is saved. The newest upload is profiled from its own lines and
+    added to the saved ones, as each further upload would be; earlier lines aren't read again.
+    """
+    lines, folder = _lines(spark, tables_dir), new_work_dir(spark, "upload-profiles")
+    newest = lines.agg(F.max("upload_id")).first()[0]
+    for part in (F.col("upload_id") < F.lit(newest), F.col("upload_id") == F.lit(newest)):
+        profile.upload_profiles(lines.where(part), LARGE_TEXT_COLUMNS).write.mode("append").parquet(folder)
+    saved = spark.read.schema(profile.upload_profiles(lines, LARGE_TEXT_COLUMNS).schema).parquet(folder)
+    return profile.profiles_so_far(saved)

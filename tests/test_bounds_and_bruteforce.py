@@ -111,3 +111,15 @@ def test_reached_records_are_all_that_is_cited(spark, small_tables):
     for root, reached in found.items():
         assert reached == {**bfs(edges, root), root: 0}
     assert max(d for reached in found.values() for d in reached.values()) >= 4
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_profiles_of_all_uploads_so_far(spark, folder):
+    tables = data_dir(folder)
+    con, found = duck(tables), pj.profile_by_upload(spark, tables).collect()
+    uploads = [u for u, in con.execute("select distinct upload_id from pub_records").fetchall()]
+    assert len(found) == len({(r.upload_id, r.column) for r in found}) == len(uploads) * len(pj.LARGE_TEXT_COLUMNS)
+    con.execute(f"create table lines as with {open_base()} select * from typed_lines")
+    for r in found:
+        exact = con.execute(f"select count(*), count({r.column}), count(distinct {r.column}) from lines where upload_id <= {r.upload_id}").fetchone()
+        assert (r.lines, r.non_null) == exact[:2] and abs(r.distinct_values - exact[2]) <= 0.05 * exact[2]
