@@ -7,9 +7,8 @@ task), and only the winner is nested.
 
 Traversal is breadth-first over (root, doi) frontiers. Each step joins the
 frontier to the edge table and anti-joins what was already reached, so paths
-are never enumerated and cycles end. A bounded depth stays one lazy plan; the
-unbounded closure iterates to a fixpoint and cuts the lineage of each step with
-a reliable checkpoint.
+are never enumerated and cycles end. Each step is saved as a reliable
+checkpoint, so no step repeats the plan of those before it.
 """
 
 from __future__ import annotations
@@ -116,22 +115,7 @@ def _step(frontier: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def citation_closure(edges: DataFrame, roots: DataFrame, max_depth: int) -> DataFrame:
-    """(root_doi, doi, depth) reachable by 1..max_depth edges, at the shortest depth, as one plan."""
-    if max_depth < 1:
-        raise ValueError("max_depth must be at least 1")
-    e = edges.select("citing_doi", "cited_doi")
-    start = roots.select(F.col("doi").alias("root_doi"), F.col("doi")).distinct()
-    frontier = _step(start, e, 1)
-    reached = frontier
-    for depth in range(2, max_depth + 1):
-        nxt = _step(frontier.select("root_doi", "doi"), e, depth)
-        frontier = nxt.join(reached, ["root_doi", "doi"], "left_anti")
-        reached = reached.unionByName(frontier)
-    return reached.select("root_doi", "doi", F.col("depth").cast("int").alias("depth"))
-
-
-def citation_closure_fixpoint(
+def citation_closure(
     spark: SparkSession, edges: DataFrame, roots: DataFrame, max_steps: int | None = None
 ) -> DataFrame:
     """The transitive closure from the roots, followed until no new (root, doi) appears.
@@ -140,8 +124,7 @@ def citation_closure_fixpoint(
     checkpoint folder, and the reached set is the union of those saved
     frontiers: lineage stays one step long however deep the graph is, nothing
     reached is rewritten, and a lost executor recomputes at most one step.
-    `max_steps` (default: unlimited) is a safety stop for callers that want
-    one; the fixpoint never needs it.
+    `max_steps` is the greatest depth; without it, all that can be reached is found.
     """
     ensure_checkpoint_dir(spark)
     e = edges.select("citing_doi", "cited_doi").checkpoint()

@@ -128,6 +128,14 @@ def link_venue_ids(cat: Catalog) -> DataFrame:
     return pubs.join(cat.venue_ids, "doi").select("doi", "venue_id", *VENUE_KEY)
 
 
+def venues_without_ids(publications: DataFrame) -> DataFrame:
+    """The venue key, event and number of publications of each venue."""
+    return publications.where(F.col("venue_title").isNotNull()).groupBy(*VENUE_KEY).agg(
+        F.min(F.when(F.col("venue_type") == "proceedings", F.col("event"))).alias("event"),
+        F.count("*").alias("publications"),
+    )
+
+
 def derive_venues(cat: Catalog, publications: DataFrame | None = None) -> DataFrame:
     """Distinct venues by (venue_type, venue_title, publisher_id), NULL parts equal.
 
@@ -138,17 +146,13 @@ def derive_venues(cat: Catalog, publications: DataFrame | None = None) -> DataFr
     pubs = (publications if publications is not None else cat.publications).where(
         F.col("venue_title").isNotNull()
     )
-    base = pubs.groupBy(*VENUE_KEY).agg(
-        F.min(F.when(F.col("venue_type") == "proceedings", F.col("event"))).alias("event"),
-        F.count("*").alias("publications"),
-    )
     ids = (
         pubs.select("doi", *VENUE_KEY)
         .join(cat.venue_ids, "doi")
         .groupBy(*VENUE_KEY)
         .agg(joined_sorted_set("venue_id").alias("venue_ids"))
     )
-    out = join_null_safe(base, ids, VENUE_KEY, "left")
+    out = join_null_safe(venues_without_ids(pubs), ids, VENUE_KEY, "left")
     return out.select(
         *VENUE_KEY, "event", F.coalesce(F.col("venue_ids"), F.lit("")).alias("venue_ids"), "publications"
     )
@@ -161,8 +165,7 @@ def with_publisher_name(df: DataFrame, cat: Catalog) -> DataFrame:
 
 
 def venue_publishers(cat: Catalog) -> DataFrame:
-    v = derive_venues(cat)
-    return with_publisher_name(v, cat).select(*VENUE_KEY, "publisher_name")
+    return with_publisher_name(venues_without_ids(cat.publications), cat).select(*VENUE_KEY, "publisher_name")
 
 
 def nested_venues(cat: Catalog, publications: DataFrame | None = None) -> DataFrame:
@@ -174,7 +177,7 @@ def nested_venues(cat: Catalog, publications: DataFrame | None = None) -> DataFr
 def venue_rows(cat: Catalog) -> DataFrame:
     """One row per (venue, venue id); a venue without ids gives one NULL-id row."""
     pubs = cat.publications.where(F.col("venue_title").isNotNull())
-    v = with_publisher_name(derive_venues(cat), cat).select(*VENUE_KEY, "publisher_name", "event")
+    v = with_publisher_name(venues_without_ids(pubs), cat).select(*VENUE_KEY, "publisher_name", "event")
     ids = pubs.select("doi", *VENUE_KEY).join(cat.venue_ids, "doi").select(*VENUE_KEY, "venue_id").distinct()
     return join_null_safe(v, ids, VENUE_KEY, "left").select(
         *VENUE_KEY, "publisher_name", "event", "venue_id"
@@ -273,7 +276,7 @@ def entity_keys(cat: Catalog) -> DataFrame:
         F.col("doi").alias("natural_key"),
         entity_id("publication", "doi").alias("internal_id"),
     )
-    venues = derive_venues(cat).select(
+    venues = venues_without_ids(cat.publications).select(
         F.lit("venue").alias("kind"),
         venue_natural_key().alias("natural_key"),
         entity_id("venue", *VENUE_KEY).alias("internal_id"),
@@ -299,7 +302,7 @@ def entity_counts(cat: Catalog, with_citations: bool = False) -> DataFrame:
     """Row counts of the catalog's entity tables; a zero count still gives its row."""
     parts = [
         count_rows("publications", cat.publications),
-        count_rows("venues", derive_venues(cat)),
+        count_rows("venues", venues_without_ids(cat.publications)),
         count_rows("people", cat.authorships.select("person_key").distinct()),
         count_rows("authorships", cat.authorships),
     ]

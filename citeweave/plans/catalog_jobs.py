@@ -302,12 +302,12 @@ def cited_publications(spark: SparkSession, tables_dir: str, roots=DEMO_ROOTS) -
 
 def citation_closure(spark: SparkSession, tables_dir: str, roots=DEMO_ROOTS, max_depth: int = 2) -> DataFrame:
     edges = catalog_from_tables(spark, tables_dir).resolved_citations()
-    return cit.citation_closure(edges, dois_frame(spark, roots), max_depth)
+    return cit.citation_closure(spark, edges, dois_frame(spark, roots), max_depth)
 
 
 def citation_closure_unbounded(spark: SparkSession, tables_dir: str, roots=DEMO_CLOSURE_ROOTS) -> DataFrame:
     edges = catalog_from_tables(spark, tables_dir).resolved_citations()
-    return cit.citation_closure_fixpoint(spark, edges, dois_frame(spark, roots))
+    return cit.citation_closure(spark, edges, dois_frame(spark, roots))
 
 
 def recursive_publication_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +331,7 @@ def reached_publication_records(spark: SparkSession, tables_dir: str, roots=DEMO
     """
     cat = catalog_from_tables(spark, tables_dir, NESTING)
     start = cat.publications.join(dois_frame(spark, roots), "doi", "left_semi").select(F.col("doi").alias("root_doi"), "doi", F.lit(0).alias("depth"))
-    cited = cit.citation_closure_fixpoint(spark, cat.resolved_citations(), dois_frame(spark, roots))
+    cited = cit.citation_closure(spark, cat.resolved_citations(), dois_frame(spark, roots))
     reached = start.unionByName(cited)
     records = views.nested_publications(cat, reached.select("doi").distinct())
     return reached.join(records, "doi").select("root_doi", "depth", *views.NESTED_COLUMNS)

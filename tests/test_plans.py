@@ -53,6 +53,11 @@ def test_records_of_a_few_publications_filter_the_uploads_first(spark, fixture_t
     assert about.pub_records.count() < Uploads.read(spark, fixture_tables).pub_records.count()
 
 
+def test_venue_jobs_leave_venue_ids_alone(spark, fixture_tables):
+    for job in (cj.venue_publishers, cj.entity_keys, cj.entity_counts):
+        assert "venue_id_lists" not in plan_text(job(spark, fixture_tables)), job.__name__
+
+
 def test_histogram_reads_saved_counts(spark, fixture_tables):
     assert "parquet" not in plan_text(pj.papers_per_author_histogram(spark, fixture_tables))
 
