@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, tables_dir), works on all that its predecessor kept and
 returns the documents that go on; the last one returns the packed pieces.
+
+Null, empty and letterless texts go by the language stage at the latest. Of rows that repeat an id
+or a text, or differ little, one stays, also where ids are null. Further columns go along up to the last stage,
+whatever their names, and nulls in them don't matter. Empty tables give no rows.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents that are in none of the languages that the labelled ones are in, such as junk."""
     return language.with_known_language(docs, language.train_language_model(docs))
 
 
