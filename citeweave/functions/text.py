@@ -1,9 +1,8 @@
 """Text cleaning expressions.
 
-Everything here is a JVM-side Column expression except `fold_text`, which
-needs Unicode NFC normalization (not a Spark SQL built-in) and is therefore
-an Arrow-batched pandas UDF meant for small, already-distinct inputs such as
-person names.
+Everything here is a JVM-side Column expression, except that `fold_text` and
+`plain_text` need Unicode normalization, which Spark SQL lacks. They send text with
+characters outside ASCII to an Arrow-batched pandas UDF; other text stays in the JVM.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ BLANK = r"^\s*$"
 EDGE_SPACE = r"^\s+|\s+$"
 # Issue, volume and chapter labels written as an integer with a '.0' tail.
 DOT_ZERO_LABEL = r"^(\d+)\.0\z"
+ONLY_ASCII = r"\A\p{ASCII}*\z"
+NO_LETTER_OR_DIGIT = r"[^\p{L}\p{Nd}]+"
 
 JOURNAL_ARTICLE = "journal-article"
 BOOK_CHAPTER = "book-chapter"
@@ -83,9 +84,26 @@ def _fold_series(s: pd.Series) -> pd.Series:
     return s.map(fold_python, na_action="ignore")
 
 
+@F.pandas_udf(StringType())
+def _decompose_series(s: pd.Series) -> pd.Series:
+    return s.map(lambda text: unicodedata.normalize("NFD", text).lower(), na_action="ignore")
+
+
+def _lowered(c, normalized) -> Column:
+    """Lower-cased text; only what isn't plain ASCII goes through the function `normalized`."""
+    c = _c(c)
+    plain = c.rlike(ONLY_ASCII)
+    return F.coalesce(F.when(plain, F.lower(c)), normalized(F.when(~plain, c)))
+
+
 def fold_text(c) -> Column:
     """NFC normalization plus lower-casing, for case- and accent-form-insensitive matching."""
-    return _fold_series(_c(c))
+    return _lowered(c, _fold_series)
+
+
+def plain_text(c) -> Column:
+    """The letters and decimal digits of a text in lower case, without accents, punctuation and white space."""
+    return F.regexp_replace(_lowered(c, _decompose_series), NO_LETTER_OR_DIGIT, "")
 
 
 def literal_contains(c, needle: str) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.text import BOOK_CHAPTER, JOURNAL_ARTICLE, PROCEEDINGS_PAPER
 from citeweave.operators import citations as cit
-from citeweave.operators import impact, lookups, uploads, views
+from citeweave.operators import identity, impact, lookups, relations, uploads, views
 from citeweave.operators.catalog import Catalog, build_catalog
+from citeweave.operators.search import search_titles as titles_fitting
 from citeweave.sources.store import new_work_dir, read_version, write_version
 from citeweave.sources.tables import Uploads
 
@@ -38,6 +39,7 @@ DEMO_ROOTS = (
     "doi:10.8595/c.000000005",
 )
 DEMO_PUBLISHER_DOIS = (DEMO_DOI,) + DEMO_ROOTS
+DEMO_SEARCHES = ("open citation data", "Knowledge graph quality", "reproducible metadata archive")
 DEMO_CLOSURE_ROOTS = ("doi:10.1000/j.000000000", "doi:10.8919/c.000000001", "doi:10.8757/x.000000003")
 
 
@@ -364,8 +366,42 @@ def journal_impact_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impact.journal_impact_factor(catalog_from_tables(spark, tables_dir))
 
 
+def citation_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far and how closely each publication influences others, through any number of citations."""
+    return impact.citation_influence(catalog_from_tables(spark, tables_dir))
+
+
 def publications_by_venue_title(
     spark: SparkSession, tables_dir: str, title: str = DEMO_VENUE_TITLE, publisher_id: str = DEMO_PUBLISHER
 ) -> DataFrame:
     """Full records of one venue's publications, also where no venue id is recorded."""
     return lookups.publications_by_venue_title(catalog_from_tables(spark, tables_dir, NESTING), title, publisher_id)
+
+
+# ---------------------------------------------------------------- identity and relations
+
+
+def resolved_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who wrote what, with authors without an ORCID recognized by their name and co-authors."""
+    return identity.resolved_people(catalog_from_tables(spark, tables_dir))
+
+
+def resolved_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The venues, with records that share an ISSN or ISBN merged."""
+    return identity.resolved_venues(catalog_from_tables(spark, tables_dir))
+
+
+def coauthor_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who publishes with whom, how often and since when."""
+    cat = catalog_from_tables(spark, tables_dir)
+    return relations.coauthor_network(identity.resolved_people(cat), cat.publications)
+
+
+def related_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to read next: for every publication, those that are most often cited together with it."""
+    return relations.related_publications(catalog_from_tables(spark, tables_dir))
+
+
+def search_titles(spark: SparkSession, tables_dir: str, texts=DEMO_SEARCHES) -> DataFrame:
+    """The publications whose titles fit a few search texts best."""
+    return titles_fitting(catalog_from_tables(spark, tables_dir, materialize=()).publications, list(texts))

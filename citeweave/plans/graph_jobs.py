@@ -6,18 +6,23 @@ source is the catalog read back from `graph_triples`, a second store's export.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators import citations as cit
 from citeweave.operators import lookups
+from citeweave.operators.graph_store import sync_graph
+from citeweave.operators.identity import duplicate_works as works_under_several_dois
 from citeweave.operators.lookups import rows_named_like
 from citeweave.operators import graph
-from citeweave.operators.catalog import Catalog
+from citeweave.operators.catalog import Catalog, build_catalog
 from citeweave.operators.federation import all_authorships, authors_of, conflicts, federate, source_links, source_union
 from citeweave.operators.views import NESTED_COLUMNS, nested_publications
 from citeweave.plans.catalog_jobs import (
-    DEMO_EVENT, DEMO_ISSUE, DEMO_NAME, DEMO_ORCID, DEMO_PUBLISHER, DEMO_VENUE_ID, DEMO_YEAR, NESTING, catalog_from_tables,
+    DEMO_EVENT, DEMO_ISSUE, DEMO_NAME, DEMO_ORCID, DEMO_PUBLISHER, DEMO_VENUE_ID, DEMO_YEAR, LINKING, NESTING, catalog_from_tables,
     dois_frame,
 )
 from citeweave.sources.store import (
@@ -28,7 +33,7 @@ from citeweave.sources.store import (
     write_ntriples,
     write_triples,
 )
-from citeweave.sources.tables import read_table
+from citeweave.sources.tables import Uploads, read_table
 
 
 def triples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +85,19 @@ def export_ntriples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def graph_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the graph as it was before the newest CSV upload and the newest document, bring it up to date, and return the changes."""
+    uploads = Uploads.read(spark, tables_dir)
+    sections = {n: getattr(uploads, n) for n in ("author_lists", "venue_id_lists", "reference_lists", "publisher_entries")}
+    last_document = reduce(DataFrame.unionByName, [t.select("upload_id") for t in sections.values()]).agg(F.max("upload_id")).first()[0]
+    last_lines = uploads.pub_records.agg(F.max("upload_id")).first()[0]
+    earlier = {n: t.where(F.col("upload_id") != last_document) for n, t in sections.items()}
+    earlier["pub_records"] = uploads.pub_records.where(F.col("upload_id") != last_lines)
+    root = new_work_dir(spark, "graph")
+    sync_graph(spark, root, graph.to_triples(build_catalog(replace(uploads, **earlier), LINKING)))
+    return sync_graph(spark, root, graph.to_triples(build_catalog(uploads, LINKING)))
+
+
 def triples_roundtrip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DOIs whose record differs after mapping the catalog to triples and reading it back."""
     ensure_checkpoint_dir(spark)
@@ -208,3 +226,8 @@ def federated_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields in which the two sources disagree about a publication, which the merge hides."""
     relational, from_graph = sources(spark, tables_dir)
     return conflicts(relational.publications, from_graph.publications)
+
+
+def duplicate_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works that the sources hold under several DOIs, such as a preprint and its article."""
+    return works_under_several_dois(federate(sources(spark, tables_dir)))
