@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.llm.components import ROW, rows_with_ids, saved, with_row_numbers
+from citeweave.llm.components import ROW, rows_with_ids, with_row_numbers
+from citeweave.operators.components import saved
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 

@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.batches import SHINGLE_WORDS, mix, shingle_sets, signed, text_blocks
-from citeweave.llm.components import ROW, component_roots, forest_roots, map_texts, rows_with_ids, saved, with_row_numbers
+from citeweave.llm.components import ROW, map_texts, rows_with_ids, with_row_numbers
+from citeweave.operators.components import component_roots, forest_roots, saved
 
 _CERTAINTY = 40.0  # minus the logarithm of the chance that a link shares no sketch shingle
 _LEAST_SHARED = 5
