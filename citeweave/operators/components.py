@@ -57,3 +57,12 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
         left = saved(ends.where("high != low").select(F.greatest("high", "low").alias("node"), F.least("high", "low").alias("root")).distinct(), "component-links")
         if _is_empty(left):
             return found
+
+
+def linked_holders(held: DataFrame, node: str, *key: str) -> DataFrame:
+    """(node, root), as `component_roots`, where nodes that share a key are linked.
+
+    All holders of a key are linked to the smallest one, so a key with very many holders costs one link each.
+    """
+    first = held.groupBy(*key).agg(F.min(node).alias("first"), F.max(node).alias("last")).where("first != last")
+    return component_roots(held.join(first, list(key)), node, "first")
