@@ -15,7 +15,9 @@ threshold. The join avoids comparing all pairs:
    row. A set of another group can only link to a member if it has enough shingles in that
    row. Only groups that pass are opened, and their members compared.
 
-Large groups are compared in blocks, and a set reports one link per component and block.
+Sets that only share a template can end up in one large group. So such a group is first parted by shingles that
+are rare within it: linked sets have one of these in common, and sets that have none in common aren't compared.
+Large parts are compared in blocks, and a set reports one link per component and block.
 
 Equal sets are one set throughout. All comparisons are of whole shingle sets.
 """
@@ -32,13 +34,15 @@ from pyspark.sql import functions as F
 
 from citeweave.llm.batches import SHINGLE_WORDS, mix, shingle_sets, signed, text_blocks
 from citeweave.llm.components import ROW, map_texts, rows_with_ids, with_row_numbers
-from citeweave.operators.components import component_roots, forest_roots, saved
+from citeweave.operators.components import component_roots, forest_roots, linked_holders, saved
 
 _CERTAINTY = 40.0  # minus the logarithm of the chance that a link shares no sketch shingle
 _LEAST_SHARED = 5
 _COMMON = 4  # times that a shingle must be seen in one run of _RUN shingles to be a candidate for the common ones
 _RUN = 4_000_000
 _BLOCK = 64  # sets that are compared with as many others at once
+_COMPARED_AT_ONCE = 256  # members of a group that is compared without parting it
+_SAMPLE = 512  # shingles of a set that are looked at to part a group
 _MOST_COMMON = 1 << 18  # the order of the others is by hash alone; this affects speed, not results
 
 
@@ -173,10 +177,58 @@ def _block_links(block: list[dict], others: list[dict], percent: int) -> Iterato
                 yield x["id"], others[k]["id"]
 
 
+def rare_shingles_needed(size: int, percent: int) -> int:
+    """How many of a set's sampled shingles, rarest first, hold one that is among as many of any linked set.
+
+    Sets that are sampled whole share at least `percent` of each (the prefix bound). A larger set shares as much of its
+    sample in expectation, and less than the bound used here with a chance below 1 in 10^12.
+    """
+    shared = -(-percent * size // 100)
+    if 100 * size > percent * _SAMPLE:  # so large that a linked set may be too large to be sampled whole
+        share = percent / 100
+        below = np.arange(1, int(share * _SAMPLE)) / _SAMPLE
+        distance = below * np.log(below / share) + (1 - below) * np.log((1 - below) / max(1 - share, 1e-9))
+        shared = min(shared, int((distance * _SAMPLE > 28).sum()))
+    return min(size, _SAMPLE) - shared + 1
+
+
+def _parted(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, group, part): the parts of each group between which there are no links; sets without a possible link are left out.
+
+    Parts are numbered by hashes. Should two have the same one, they are compared needlessly.
+    """
+    large = rows.groupBy("group").count().select("group", (F.col("count") > _COMPARED_AT_ONCE).alias("large"))
+    rows = saved(rows.join(large, "group"), "rows-to-part")
+    small = rows.where("not large").select("id", "group", F.col("group").alias("part"))
+    if not rows.where("large").limit(1).count():
+        return small
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles")]
+            needed = [rare_shingles_needed(len(f), percent) for f in found]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["id", "group"]).columns, pa.array(needed, pa.int32()), pa.array([signed(np.sort(f)[:_SAMPLE]) for f in found], pa.list_(pa.int64()))],
+                ["id", "group", "needed", "shingles"])
+
+    sampled = map_texts(rows.where("large").join(sets, "id").select("id", "group", "shingles"), sample, "id bigint, group bigint, needed int, shingles array<bigint>")
+    held = saved(sampled.select(F.xxhash64("group", "id").alias("node"), "id", "group", "needed", F.explode("shingles").alias("shingle")), "sampled-shingles")
+    often = held.groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = held.join(often, ["group", "shingle"], "left").groupBy("node", "id", "group", "needed").agg(
+        F.count_if(F.col("n").isNull()).alias("own"), F.array_sort(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "shingle")))).alias("shared"))  # at most _SAMPLE
+    first = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.col("needed") - F.col("own")).cast("int"))
+    rare = saved(shared.select("node", "id", "group", F.explode(first).alias("x")).select("node", "id", "group", "x.shingle"), "rare-shingles")
+    roots = linked_holders(rare, "node", "group", "shingle")
+    parted = rare.select("node", "id", "group").distinct().join(roots, "node", "left").select("id", "group", F.coalesce("root", "node").alias("part"))
+    return small.unionByName(parted)
+
+
 def _links_into(passed: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) of sets with members of groups; `passed` has (id, component, group), `members` as well."""
     wanted = members.join(passed.select("group").distinct(), "group", "left_semi")
     sets = _shingles_of(docs, passed.select("id").union(wanted.select("id")).distinct(), words)
+    parts = saved(_parted(passed.select("id", "group").union(wanted.select("id", "group")).distinct(), sets, percent), "parts")
+    passed, wanted = (rows.join(parts, ["id", "group"]).select("id", "component", F.col("part").alias("group")) for rows in (passed, wanted))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         numbered = rows.join(rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks")), "group")

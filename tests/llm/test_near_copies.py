@@ -184,3 +184,38 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
         rows.append((k * 37 % 150, " ".join(text)))
     table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
     assert sorted(map(tuple, near_copy_groups(table).collect())) == expected(rows)
+
+
+def test_documents_on_one_template_are_not_all_compared(spark, monkeypatch):
+    """Made-up texts that share 60 % of their words, a few of them with a near copy; the template isn't known as common."""
+    monkeypatch.setattr(near_copies, "_COMMON", 1 << 30)
+    monkeypatch.setattr(near_copies, "_COMPARED_AT_ONCE", 32)
+    compared, rng = [], random.Random(5)
+    template = random_text(rng, 180)
+    rows = [(k, template + " " + " ".join(f"w{k}x{j}" for j in range(120))) for k in range(300)]
+    rows += [(300 + k, rows[k][1] + f" more{k}") for k in range(0, 300, 10)]
+    whole = near_copies._parted
+
+    def counted(*args):
+        parts = whole(*args)
+        compared.extend(r["count"] ** 2 for r in parts.groupBy("part").count().collect())
+        return parts
+
+    monkeypatch.setattr(near_copies, "_parted", counted)
+    found = near_copy_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, found.collect())) == expected(rows)
+    assert compared and sum(compared) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("size", [1, 5, 409, 410, 512, 5000])
+def test_linked_sets_share_a_rare_shingle(size):
+    """Sets that are just linked, with their differences among the rarest shingles."""
+    rng = np.random.default_rng(size)
+    needed = near_copies.rare_shingles_needed(size, 80)
+    for _ in range(50):
+        one = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        other = one[:-(-8 * size // 10)]
+        first, second = (np.sort(x)[:near_copies._SAMPLE] for x in (one, other))
+        both = np.intersect1d(first, second)
+        rarest = np.concatenate([np.setdiff1d(first, both), both])[:needed]
+        assert np.isin(both[:1], rarest).all()
