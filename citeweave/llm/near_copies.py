@@ -41,7 +41,7 @@ _LEAST_SHARED = 5
 _COMMON = 4  # times that a shingle must be seen in one run of _RUN shingles to be a candidate for the common ones
 _RUN = 4_000_000
 _BLOCK = 64  # sets that are compared with as many others at once
-_COMPARED_AT_ONCE = 256  # members of a group that is compared without parting it
+_COMPARED_AT_ONCE = 4096  # members of a group that is compared without parting it, which takes a dozen more jobs
 _SAMPLE = 512  # shingles of a set that are looked at to part a group
 _MOST_COMMON = 1 << 18  # the order of the others is by hash alone; this affects speed, not results
 
