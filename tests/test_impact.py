@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from citeweave.operators import impact
 from citeweave.operators.catalog import Catalog
+from citeweave.operators.citations import numbered_citations
+from citeweave.operators.components import saved
 from citeweave.operators.impact import author_citation_impact, publication_rank
 from citeweave.plans import catalog_jobs
 from citeweave.plans.sql import reference_sql
@@ -40,6 +43,18 @@ def test_ranks_of_cycles_and_uncited_works(spark):
     assert publication_rank(catalog(spark, [], [])).collect() == []
 
 
+def test_steps_send_numbers_instead_of_dois(spark, monkeypatch):
+    dois, edges = ["b", "a", "c"], [("b", "a"), ("b", "a"), ("c", "b"), ("c", "a")]
+    numbers, links = numbered_citations(catalog(spark, dois, edges))
+    ids = {r.doi: r.id for r in numbers.collect()}
+    assert sorted(ids, key=ids.get) == sorted(dois)
+    assert sorted(links.collect()) == sorted((ids[a], ids[b]) for a, b in set(edges))
+    kept = []
+    monkeypatch.setattr(impact, "saved", lambda frame, name: kept.append(frame.dtypes) or saved(frame, name))
+    publication_rank(catalog(spark, dois, edges))
+    assert kept and not [c for columns in kept for c in columns if "string" in c[1]]
+
+
 def test_ranks_of_a_loaded_catalog(spark):
     tables = data_dir("odd")
     con = duck(tables)
