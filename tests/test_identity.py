@@ -7,7 +7,9 @@ from collections import Counter
 
 import pytest
 
+from citeweave.operators import relations
 from citeweave.operators.catalog import Catalog
+from citeweave.operators.components import saved
 from citeweave.operators.graph_store import stored_graph, sync_graph, triple_changes, with_triple_changes
 from citeweave.operators.identity import duplicate_works, resolved_people, resolved_venues
 from citeweave.operators.impact import citation_influence
@@ -130,6 +132,14 @@ def test_equal_similarities_go_by_doi(spark):
     assert [(r.rank, r.related_doi, r.together) for r in found] == [(1, "c", 4), (2, "aa", 1)]
 
 
+def test_pairs_travel_as_numbers(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(relations, "saved", lambda frame, name: kept.append(frame.dtypes) or saved(frame, name))
+    found = related_publications(catalog(spark, ["c", "a", "b"], [("c", "a"), ("c", "b"), ("c", "a")])).orderBy("doi").collect()
+    assert [(r.doi, r.related_doi, r.together, r.similarity) for r in found] == [("a", "b", 1, 1.0), ("b", "a", 1, 1.0)]
+    assert kept and not [c for columns in kept for c in columns if "string" in c[1]]
+
+
 def test_search_of_odd_texts(spark):
     titles = spark.createDataFrame([("a", "Café culture"), ("b", "CAFÉ, café"), ("c", None), ("d", "!?"), ("e", "other")], "doi string, title string")
     found = search_titles(titles, ["CAFÉ", "", "none", "café café"]).orderBy("text", "rank").collect()
