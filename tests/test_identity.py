@@ -158,6 +158,26 @@ def triples_before_and_after(tables) -> tuple[Counter, Counter]:
     return Counter(con.execute(reference_sql("to_triples")).fetchall()), found[0]
 
 
+def test_few_changes_are_stored_beside_the_triples(spark, tmp_path):
+    from citeweave.sources.buckets import current
+
+    def graph(values):
+        return spark.createDataFrame([(f"s{k}", "p", v, False, None) for k, v in enumerate(values)], "subject string, predicate string, object string, is_iri boolean, datatype string")
+
+    root, values = str(tmp_path / "graph"), ["x"] * 40
+    sync_graph(spark, root, graph([*values, "x"]))
+    first = current(spark, root).folders["triples"]
+    assert stored_graph(spark, root).count() == 41
+    for place, value, number in ((3, "y", 2), (3, "z", 2), (4, "y", 2), (3, "x", 2)):  # also a change of a change, and one that is taken back
+        values[place] = value
+        now = graph([*values, "x"])
+        assert sync_graph(spark, root, now).count() == number
+        assert current(spark, root).folders["triples"] == first and triple_changes(stored_graph(spark, root), now).count() == 0
+    many = graph(["new"] * 30)
+    assert sync_graph(spark, root, many).count() == 71
+    assert current(spark, root).folders["triples"] != first and triple_changes(stored_graph(spark, root), many).count() == 0
+
+
 def test_graph_follows_an_upload(spark):
     tables = data_dir("odd")
     before, after = triples_before_and_after(tables)
