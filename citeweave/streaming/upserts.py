@@ -4,8 +4,9 @@ Each job reads its upload tables as streams, tags every row with its kind and
 unions them by name into one stream, so one micro-batch can carry publication lines and
 enrichment lists together and a single `foreachBatch` sink keeps all the state
 consistent. The state (winning lines and lists, plus the maintained table) lies in buckets
-by DOI (see `sources.buckets`). A micro-batch reads and writes only the buckets of the DOIs that it
-brings, and commits all tables as one version.
+by DOI (see `sources.buckets`). A micro-batch reads only the buckets of the DOIs that it brings, and writes only what
+it changes, beside the rows that are there; all tables are committed as one version. Readers
+take the latest of each DOI. After a number of batches the rows that were replaced are left out.
 
 Restart safety: the stream's checkpoint records which files each batch read, and version n + 1
 is that of batch n. When a batch is replayed after a stop, the sink finds its
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from citeweave.operators.catalog import current_authorships, current_publications
 from citeweave.operators.loading import winning_lines, winning_lists
 from citeweave.operators.uploads import quarantine
-from citeweave.sources.buckets import Version, bucket_of, commit, current, read_table, with_changes
+from citeweave.sources.buckets import Version, bucket_of, commit, current, read_table, with_changes, writes
 from citeweave.sources.store import ensure_checkpoint_dir
 
 LINES = "lines"
@@ -36,6 +37,8 @@ AUTHOR_LISTS = "author_lists"
 AUTHORSHIPS = "authorships"
 REFERENCE_LISTS = "reference_lists"
 COUNTS = "citation_counts"
+_PERSON = ("person_key", "orcid", "given_name", "family_name")
+_MOST_WRITES = 16  # so many batches are stored beside each other before replaced rows are left out
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
@@ -59,10 +62,36 @@ def _buckets(dois: list[DataFrame], base: Version) -> set[int]:
 
 
 def _stored(spark: SparkSession, base: Version, name: str, like: DataFrame, touched: set[int]) -> DataFrame:
-    """The rows that a version has in some buckets of a table; none if it doesn't have the table yet."""
+    """The rows that a version has in some buckets of a table, replaced ones too; none if it doesn't have the table yet."""
     return read_table(spark, base, name, touched) if name in base.folders else like.where("false")
 
 
+def _latest_authors(lists: DataFrame) -> DataFrame:
+    """Per DOI, the authors that its latest batch found."""
+    return lists.groupBy("doi").agg(F.max_by("people", "batch").alias("people"), F.max("batch").alias("batch"))
+
+
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("cited_doi").agg(F.sum("citations").alias("citations")).where("citations > 0")
+
+
+# Per table: the column that deals it into buckets, and what leaves out the rows that later ones replace.
+_CURRENT = {
+    LINES: ("id", winning_lines),
+    AUTHOR_LISTS: ("doi", lambda lists: winning_lists(lists, "authors")),
+    REFERENCE_LISTS: ("doi", lambda lists: winning_lists(lists, "cited_dois")),
+    AUTHORSHIPS: ("doi", _latest_authors),
+    COUNTS: ("cited_doi", _total),
+}
+
+
+def _tidied(spark: SparkSession, root: str, base: Version) -> Version:
+    """The version without replaced rows, if its buckets came in many writes."""
+    long = [name for name in _CURRENT if writes(base, name) >= _MOST_WRITES]
+    tables = {n: (_CURRENT[n][1](read_table(spark, base, n)).select(*read_table(spark, base, n).columns), F.col(_CURRENT[n][0])) for n in long}
+    return with_changes(spark, root, base, tables, dict.fromkeys(long, set(range(base.buckets)))) if long else base
+
+
 Merge = Callable[[DataFrame, Version], tuple[dict[str, tuple[DataFrame, Column]], dict[str, set[int]]]]
 
 
@@ -75,8 +104,13 @@ def _start(streams: dict[str, DataFrame], merge: Merge, root: str, checkpoint: s
         base = current(spark, root, buckets)
         if base.number > batch_id:
             return
-        if commit(spark, root, with_changes(spark, root, base, *merge(batch, base))) is None:
-            raise RuntimeError(f"another stream writes to {root}")
+        base = _tidied(spark, root, base)
+        batch.persist()  # each step selects its own kind of rows, and would read the files of all kinds again
+        try:
+            if commit(spark, root, with_changes(spark, root, base, *merge(batch, base), added=_CURRENT)) is None:
+                raise RuntimeError(f"another stream writes to {root}")
+        finally:
+            batch.unpersist()
 
     writer = tagged_union(streams).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -86,18 +120,15 @@ def _start(streams: dict[str, DataFrame], merge: Merge, root: str, checkpoint: s
 def publication_upserts(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Keep the publications table upserted from a stream of publication lines.
 
-    Each version holds the winning lines (with their upload_id and row_no, so
-    later merges can still order them) and the batch's quarantined lines.
+    Each version holds the winning lines of its batches (with their upload_id and row_no, which
+    tell the current one) and the last batch's quarantined lines.
     """
     schema = lines.schema
 
     def merge(batch: DataFrame, base: Version):
         rows = _rows(batch, LINES, schema)
-        news = winning_lines(rows).checkpoint()
-        touched = _buckets([news.select("id")], base)
-        merged = winning_lines(_stored(batch.sparkSession, base, LINES, news, touched).unionByName(news))
-        refused = quarantine(rows)
-        return {LINES: (merged, F.col("id")), QUARANTINE: (refused, F.col("upload_id"))}, {LINES: touched, QUARANTINE: set(range(base.buckets))}
+        everywhere = set(range(base.buckets))
+        return {LINES: (winning_lines(rows), F.col("id")), QUARANTINE: (quarantine(rows), F.col("upload_id"))}, {LINES: everywhere, QUARANTINE: everywhere}
 
     return _start({LINES: lines}, merge, root, checkpoint, available_now, "publication_upserts", buckets)
 
@@ -122,10 +153,12 @@ def authorship_upserts(lines: DataFrame, author_lists: DataFrame, root: str, che
         new_lines = winning_lines(_rows(batch, LINES, line_schema)).checkpoint()
         new_lists = winning_lists(_rows(batch, AUTHOR_LISTS, list_schema), "authors").checkpoint()
         touched = _buckets([new_lines.select("id"), new_lists.select("doi")], base)
-        all_lines = winning_lines(_stored(spark, base, LINES, new_lines, touched).unionByName(new_lines))
-        all_lists = winning_lists(_stored(spark, base, AUTHOR_LISTS, new_lists, touched).unionByName(new_lists), "authors")
-        tables = {LINES: (all_lines, F.col("id")), AUTHOR_LISTS: (all_lists, F.col("doi")),
-                  AUTHORSHIPS: (current_authorships(all_lists, current_publications(all_lines)), F.col("doi"))}
+        changed = new_lines.select(F.col("id").alias("doi")).union(new_lists.select("doi")).distinct()
+        lists = _stored(spark, base, AUTHOR_LISTS, new_lists, touched).join(changed, "doi", "left_semi").unionByName(new_lists)
+        loaded = _stored(spark, base, LINES, new_lines, touched).select("id").union(new_lines.select("id")).toDF("doi").join(changed, "doi", "left_semi").distinct()
+        people = current_authorships(lists, loaded).groupBy("doi").agg(F.collect_list(F.struct(*_PERSON)).alias("people"))
+        found = changed.join(people, "doi", "left").select("doi", F.coalesce("people", F.array().cast(people.schema["people"].dataType)).alias("people"), F.lit(base.number).alias("batch"))
+        tables = {LINES: (new_lines, F.col("id")), AUTHOR_LISTS: (new_lists, F.col("doi")), AUTHORSHIPS: (found, F.col("doi"))}
         return tables, dict.fromkeys(tables, touched)
 
     return _start({LINES: lines, AUTHOR_LISTS: author_lists}, merge, root, checkpoint, available_now, "authorship_upserts", buckets)
@@ -133,7 +166,7 @@ def authorship_upserts(lines: DataFrame, author_lists: DataFrame, root: str, che
 
 def read_authorships(spark: SparkSession, root: str) -> DataFrame | None:
     version = current(spark, root)
-    return read_table(spark, version, AUTHORSHIPS) if version.number else None
+    return _latest_authors(read_table(spark, version, AUTHORSHIPS)).select("doi", F.inline("people")) if version.number else None
 
 
 def _edges(lists: DataFrame, changed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -149,9 +182,8 @@ def citation_count_upserts(lines: DataFrame, reference_lists: DataFrame, root: s
     """Keep incoming citation counts current from streams of publication lines and reference lists.
 
     A revised list replaces the earlier one (its dropped edges stop counting);
-    an edge counts once both its DOIs are loaded, whichever arrives first. Each batch adds to the stored
-    counts the edges that it brings and subtracts those that it removes, so other lists
-    are never read again. Counts of DOIs that aren't loaded yet are kept, and left out on reading.
+    an edge counts once both its DOIs are loaded, whichever arrives first. Each batch stores how many edges
+    it brings and removes per DOI, which add up to the counts, so other lists are never read again. Counts of DOIs that aren't loaded yet are kept, and left out on reading.
     """
     line_schema, list_schema = lines.schema, reference_lists.schema
 
@@ -160,19 +192,15 @@ def citation_count_upserts(lines: DataFrame, reference_lists: DataFrame, root: s
         new_lines = winning_lines(_rows(batch, LINES, line_schema)).checkpoint()
         new_lists = winning_lists(_rows(batch, REFERENCE_LISTS, list_schema), "cited_dois").checkpoint()
         touched = _buckets([new_lines.select("id"), new_lists.select("doi")], base)
-        old_lines = _stored(spark, base, LINES, new_lines, touched)
-        old_lists = _stored(spark, base, REFERENCE_LISTS, new_lists, touched)
-        all_lines = winning_lines(old_lines.unionByName(new_lines))
-        all_lists = winning_lists(old_lists.unionByName(new_lists), "cited_dois")
         changed = new_lines.select(F.col("id").alias("doi")).union(new_lists.select("doi")).distinct()
-        gained = _edges(all_lists, changed, all_lines).withColumn("citations", F.lit(1).cast("bigint"))
-        lost = _edges(old_lists, changed, old_lines).withColumn("citations", F.lit(-1).cast("bigint"))
-        total = F.sum("citations").alias("citations")
-        difference = gained.unionByName(lost).groupBy("cited_doi").agg(total).where("citations != 0").checkpoint()
-        recounted = _buckets([difference.select("cited_doi")], base)
-        counts = _stored(spark, base, COUNTS, difference, recounted).unionByName(difference).groupBy("cited_doi").agg(total).where("citations > 0")
-        tables = {LINES: (all_lines, F.col("id")), REFERENCE_LISTS: (all_lists, F.col("doi")), COUNTS: (counts, F.col("cited_doi"))}
-        return tables, {LINES: touched, REFERENCE_LISTS: touched, COUNTS: recounted}
+        old_lines = _stored(spark, base, LINES, new_lines, touched).select("id").distinct()
+        old_lists = _stored(spark, base, REFERENCE_LISTS, new_lists, touched).join(changed, "doi", "left_semi").select(*new_lists.columns)
+        all_lists = winning_lists(old_lists.unionByName(new_lists), "cited_dois")
+        gained = _edges(all_lists, changed, old_lines.union(new_lines.select("id"))).withColumn("citations", F.lit(1).cast("bigint"))
+        lost = _edges(winning_lists(old_lists, "cited_dois"), changed, old_lines).withColumn("citations", F.lit(-1).cast("bigint"))
+        difference = gained.unionByName(lost).groupBy("cited_doi").agg(F.sum("citations").alias("citations")).where("citations != 0")
+        tables = {LINES: (new_lines, F.col("id")), REFERENCE_LISTS: (new_lists, F.col("doi")), COUNTS: (difference, F.col("cited_doi"))}
+        return tables, {LINES: touched, REFERENCE_LISTS: touched, COUNTS: set(range(base.buckets))}
 
     return _start({LINES: lines, REFERENCE_LISTS: reference_lists}, merge, root, checkpoint, available_now, "citation_count_upserts", buckets)
 
@@ -182,4 +210,4 @@ def read_citation_counts(spark: SparkSession, root: str) -> DataFrame | None:
     version = current(spark, root)
     if not version.number:
         return None
-    return read_table(spark, version, COUNTS).join(read_table(spark, version, LINES).select(F.col("id").alias("cited_doi")), "cited_doi", "left_semi")
+    return _total(read_table(spark, version, COUNTS)).join(read_table(spark, version, LINES).select(F.col("id").alias("cited_doi")), "cited_doi", "left_semi")
