@@ -74,3 +74,27 @@ def test_h_index_of_a_prolific_author(spark):
     for person in ("all", "few", "uncited"):
         counts = sorted((received[p] for p, who in authorships if who == person), reverse=True)
         assert found[person] == (len(counts), sum(counts), sum(c >= k for k, c in enumerate(counts, 1)))
+
+
+def test_influence_of_large_and_small_shares(spark, monkeypatch):
+    """Works that most others lead to are settled by those drawn, and only the rest is sketched."""
+    rng, n = np.random.default_rng(5), 3000
+    edges = {(int(a), int(b)) for a, b in rng.integers(0, n, (5 * n, 2))} | {(n + k, n + k + 1) for k in range(8)} | {(n + 8, 0), (n + 10, n + 11), (n + 11, n + 10)}
+    size = n + 13
+    reached, closeness, at = np.eye(size, dtype=bool), np.zeros(size), 0
+    step = np.zeros((size, size), dtype=np.float32)
+    for a, b in edges:
+        step[b, a] = 1
+    while True:  # who leads to whom within ever more citations
+        at += 1
+        wider = reached | (step @ reached.astype(np.float32) > 0)
+        if (wider == reached).all():
+            break
+        closeness += (wider.sum(axis=1) - reached.sum(axis=1)) / at
+        reached = wider
+    sketched, plain = [], impact._sketched
+    monkeypatch.setattr(impact, "_sketched", lambda nodes, edges: sketched.append(nodes.count()) or plain(nodes, edges))
+    found = {int(r.doi): r for r in impact.citation_influence(catalog(spark, [str(k) for k in range(size)], [(str(a), str(b)) for a, b in edges])).collect()}
+    assert len(found) == size and sketched[0] < 200
+    for k, row in found.items():
+        assert row.reach == pytest.approx(reached[k].sum() - 1, rel=0.1) and row.closeness == pytest.approx(closeness[k], rel=0.1)
