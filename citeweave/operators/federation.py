@@ -13,6 +13,7 @@ source is ever collected or looped over row by row.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,26 @@ def source_union(cats: list[Catalog]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts or [empty_catalog().publications])
 
 
+def citing_only(cats: list[Catalog], merged: Catalog, dois: DataFrame) -> Catalog:
+    """The merged catalog with the citations that some publications make.
+
+    They are picked before repeats are left out and the cited works looked up, so that all other edges stay where they are.
+    """
+    if not cats:
+        return merged
+    citing = dois.select(F.col("doi").alias("citing_doi"))
+    edges = _raw_edges(cats).join(citing, "citing_doi", "left_semi").distinct()
+    loaded = merged.publications.select("doi")
+    for end in ("citing_doi", "cited_doi"):
+        edges = edges.join(loaded.withColumnRenamed("doi", end), end, "left_semi")
+    return replace(merged, citations=edges.select("citing_doi", "cited_doi", F.lit(True).alias("resolved")))
+
+
+def _raw_edges(cats: list[Catalog]) -> DataFrame:
+    """The sources' citation edges before they are looked up, repeats included."""
+    return reduce(DataFrame.unionByName, [(c.citations if c.all_edges is None else c.all_edges).select("citing_doi", "cited_doi") for c in cats])
+
+
 def federate(cats: list[Catalog]) -> Catalog:
     """Merge ranked catalogs into one; `publications` carries the winning `source` column. No sources give an empty catalog."""
     if not cats:
@@ -131,8 +152,7 @@ def federate(cats: list[Catalog]) -> Catalog:
     )
     venue_ids = reduce(DataFrame.unionByName, [c.venue_ids.select("doi", "venue_id") for c in cats]).distinct()
     # The edges are looked up in the merged catalog only, and dealt by the citing DOI once for that and for leaving out repeats.
-    raw = [(c.citations if c.all_edges is None else c.all_edges).select("citing_doi", "cited_doi") for c in cats]
-    edges = reduce(DataFrame.unionByName, raw).repartition("citing_doi").distinct()
+    edges = _raw_edges(cats).repartition("citing_doi").distinct()
     loaded = publications.select("doi")
     citing = loaded.select(F.col("doi").alias("citing_doi"), F.lit(True).alias("_a"))
     cited = loaded.select(F.col("doi").alias("cited_doi"), F.lit(True).alias("_b"))

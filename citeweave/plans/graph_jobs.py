@@ -19,8 +19,8 @@ from citeweave.operators.identity import duplicate_works as works_under_several_
 from citeweave.operators.lookups import rows_named_like
 from citeweave.operators import graph
 from citeweave.operators.catalog import Catalog, build_catalog
-from citeweave.operators.federation import all_authorships, authors_of, conflicts, federate, source_links, source_union
-from citeweave.operators.views import NESTED_COLUMNS, nested_publications
+from citeweave.operators.federation import all_authorships, authors_of, citing_only, conflicts, federate, source_links, source_union
+from citeweave.operators.views import NESTED_COLUMNS, nested_publications, selected_keys
 from citeweave.plans.catalog_jobs import (
     DEMO_EVENT, DEMO_ISSUE, DEMO_NAME, DEMO_ORCID, DEMO_PUBLISHER, DEMO_VENUE_ID, DEMO_YEAR, LINKING, NESTING, catalog_from_tables,
     dois_frame,
@@ -139,9 +139,9 @@ def federated_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def federated_publications_in_year(spark: SparkSession, tables_dir: str, year: int = DEMO_YEAR) -> DataFrame:
     """Merged records of one year; the winning source's year decides."""
-    fed = federate(sources(spark, tables_dir))
-    dois = fed.publications.where(F.col("publication_year") == F.lit(int(year))).select("doi")
-    return nested_publications(fed, dois).select(*FEDERATED_COLUMNS)
+    cats = sources(spark, tables_dir)
+    fed = federate(cats)
+    return _records(cats, fed, fed.publications.where(F.col("publication_year") == F.lit(int(year))))
 
 
 def federated_publications_by_author_name(spark: SparkSession, tables_dir: str, text: str = DEMO_NAME) -> DataFrame:
@@ -149,49 +149,56 @@ def federated_publications_by_author_name(spark: SparkSession, tables_dir: str,
     cats = sources(spark, tables_dir)
     fed = federate(cats)
     hits = rows_named_like(all_authorships(cats).select("doi", "given_name", "family_name"), text).select("doi")
-    return nested_publications(fed, hits).select(*FEDERATED_COLUMNS)
+    return _records(cats, fed, hits)
 
 
 def federated_most_cited_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fed = federate(sources(spark, tables_dir))
+    cats = sources(spark, tables_dir)
+    fed = federate(cats)
     top = cit.most_cited(fed)
-    recs = nested_publications(fed, top.select("doi"))
-    return recs.join(top, "doi").select("source", "citations", *NESTED_COLUMNS)
+    return _records(cats, fed, top).join(top, "doi").select("source", "citations", *NESTED_COLUMNS)
 
 
-def _records(fed: Catalog, dois: DataFrame) -> DataFrame:
-    return nested_publications(fed, dois.select("doi")).select(*FEDERATED_COLUMNS)
+def _records(cats: list[Catalog], fed: Catalog, dois: DataFrame) -> DataFrame:
+    """The merged records of some DOIs."""
+    wanted = selected_keys(dois)
+    return nested_publications(citing_only(cats, fed, wanted), wanted).select(*FEDERATED_COLUMNS)
 
 
 def federated_publications_by_author_id(spark: SparkSession, tables_dir: str, orcid: str = DEMO_ORCID) -> DataFrame:
     """Merged records with this ORCID among the authors in any source."""
-    fed = federate(sources(spark, tables_dir))
-    return _records(fed, fed.authorships.where(F.col("orcid") == F.lit(orcid)))
+    cats = sources(spark, tables_dir)
+    fed = federate(cats)
+    return _records(cats, fed, fed.authorships.where(F.col("orcid") == F.lit(orcid)))
 
 
 def federated_publications_in_venue(spark: SparkSession, tables_dir: str, venue_id: str = DEMO_VENUE_ID) -> DataFrame:
     """Merged records whose venue has this id in any source."""
-    fed = federate(sources(spark, tables_dir))
-    return _records(fed, fed.venue_ids.where(F.col("venue_id") == F.lit(venue_id)))
+    cats = sources(spark, tables_dir)
+    fed = federate(cats)
+    return _records(cats, fed, fed.venue_ids.where(F.col("venue_id") == F.lit(venue_id)))
 
 
 def federated_articles_in_journal(spark: SparkSession, tables_dir: str, venue_id: str = DEMO_VENUE_ID) -> DataFrame:
-    fed = federate(sources(spark, tables_dir))
-    return _records(fed, lookups.journal_article_dois(fed, venue_id))
+    cats = sources(spark, tables_dir)
+    fed = federate(cats)
+    return _records(cats, fed, lookups.journal_article_dois(fed, venue_id))
 
 
 def federated_articles_in_volume(
     spark: SparkSession, tables_dir: str, volume: str = SHARED_VOLUME, venue_id: str = DEMO_VENUE_ID
 ) -> DataFrame:
-    fed = federate(sources(spark, tables_dir))
-    return _records(fed, lookups.journal_article_dois(fed, venue_id, volume))
+    cats = sources(spark, tables_dir)
+    fed = federate(cats)
+    return _records(cats, fed, lookups.journal_article_dois(fed, venue_id, volume))
 
 
 def federated_articles_in_issue(
     spark: SparkSession, tables_dir: str, issue: str = DEMO_ISSUE, volume: str = SHARED_VOLUME, venue_id: str = DEMO_VENUE_ID
 ) -> DataFrame:
-    fed = federate(sources(spark, tables_dir))
-    return _records(fed, lookups.journal_article_dois(fed, venue_id, volume, issue))
+    cats = sources(spark, tables_dir)
+    fed = federate(cats)
+    return _records(cats, fed, lookups.journal_article_dois(fed, venue_id, volume, issue))
 
 
 def federated_most_cited_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
