@@ -38,6 +38,7 @@ AUTHORSHIPS = "authorships"
 REFERENCE_LISTS = "reference_lists"
 COUNTS = "citation_counts"
 _PERSON = ("person_key", "orcid", "given_name", "family_name")
+_LOADED = ("upload_id", "row_no", "id", "publication_year")  # the columns that tell which publications are loaded
 _MOST_WRITES = 16  # so many batches are stored beside each other before replaced rows are left out
 
 
@@ -146,6 +147,7 @@ def authorship_upserts(lines: DataFrame, author_lists: DataFrame, root: str, che
     Lists whose publication has not arrived stay in the list state (pending)
     and produce authorships in the batch that loads the publication.
     """
+    lines = lines.select(*_LOADED)
     line_schema, list_schema = lines.schema, author_lists.schema
 
     def merge(batch: DataFrame, base: Version):
@@ -169,12 +171,14 @@ def read_authorships(spark: SparkSession, root: str) -> DataFrame | None:
     return _latest_authors(read_table(spark, version, AUTHORSHIPS)).select("doi", F.inline("people")) if version.number else None
 
 
-def _edges(lists: DataFrame, changed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct references of the changed publications, if they are loaded."""
-    loaded = lines.select(F.col("id").alias("doi"))
-    raw = lists.join(changed, "doi", "left_semi").join(loaded, "doi", "left_semi").select("doi", F.explode("cited_dois").alias("raw"))
-    cited = F.regexp_replace("raw", r"^\s+|\s+$", "")
-    return raw.select("doi", cited.alias("cited_doi")).where(F.col("cited_doi") != "").distinct()
+def _cited(lists: Column) -> Column:
+    """The distinct DOIs in a list, trimmed; blank ones are none."""
+    return F.array_distinct(F.filter(F.transform(lists, lambda raw: F.regexp_replace(raw, r"^\s+|\s+$", "")), lambda doi: doi != ""))
+
+
+def _counted(these: str, others: str, n: int) -> Column:
+    """The DOIs in one list but not in the other, each counted as `n` citations."""
+    return F.transform(F.array_except(these, others), lambda doi: F.struct(doi.alias("cited_doi"), F.lit(n).cast("bigint").alias("citations")))
 
 
 def citation_count_upserts(lines: DataFrame, reference_lists: DataFrame, root: str, checkpoint: str,
@@ -185,20 +189,26 @@ def citation_count_upserts(lines: DataFrame, reference_lists: DataFrame, root: s
     an edge counts once both its DOIs are loaded, whichever arrives first. Each batch stores how many edges
     it brings and removes per DOI, which add up to the counts, so other lists are never read again. Counts of DOIs that aren't loaded yet are kept, and left out on reading.
     """
+    lines = lines.select(*_LOADED)
     line_schema, list_schema = lines.schema, reference_lists.schema
+    latest, none = F.struct("upload_id", "cited_dois"), F.array().cast("array<string>")
 
     def merge(batch: DataFrame, base: Version):
         spark = batch.sparkSession
         new_lines = winning_lines(_rows(batch, LINES, line_schema)).checkpoint()
         new_lists = winning_lists(_rows(batch, REFERENCE_LISTS, list_schema), "cited_dois").checkpoint()
         touched = _buckets([new_lines.select("id"), new_lists.select("doi")], base)
-        changed = new_lines.select(F.col("id").alias("doi")).union(new_lists.select("doi")).distinct()
-        old_lines = _stored(spark, base, LINES, new_lines, touched).select("id").distinct()
-        old_lists = _stored(spark, base, REFERENCE_LISTS, new_lists, touched).join(changed, "doi", "left_semi").select(*new_lists.columns)
-        all_lists = winning_lists(old_lists.unionByName(new_lists), "cited_dois")
-        gained = _edges(all_lists, changed, old_lines.union(new_lines.select("id"))).withColumn("citations", F.lit(1).cast("bigint"))
-        lost = _edges(winning_lists(old_lists, "cited_dois"), changed, old_lines).withColumn("citations", F.lit(-1).cast("bigint"))
-        difference = gained.unionByName(lost).groupBy("cited_doi").agg(F.sum("citations").alias("citations")).where("citations != 0")
+        arrived = new_lines.select(F.col("id").alias("doi"), F.lit(True).alias("arrived"))
+        news = new_lists.select("doi", latest.alias("new")).join(arrived, "doi", "full")
+        changed = new_lines.select(F.col("id").alias("doi")).union(new_lists.select("doi"))
+        old_lists = _stored(spark, base, REFERENCE_LISTS, new_lists, touched).join(changed, "doi", "left_semi").groupBy("doi").agg(F.max(latest).alias("old"))
+        old_lines = _stored(spark, base, LINES, new_lines, touched).select(F.col("id").alias("doi")).join(changed, "doi", "left_semi").distinct()
+        both = news.join(old_lists, "doi", "left").join(old_lines.withColumn("loaded", F.lit(True)), "doi", "left")
+        # What each changed publication cited before and cites now, in one row; only the difference is sent to the cited ones.
+        both = both.select(F.when(F.col("loaded"), _cited(F.col("old.cited_dois"))).alias("before"),
+                           F.when(F.coalesce("loaded", "arrived"), _cited(F.greatest("old", "new")["cited_dois"])).alias("now"))
+        both = both.select(F.coalesce("before", none).alias("before"), F.coalesce("now", none).alias("now"))
+        difference = both.select(F.inline(F.concat(_counted("now", "before", 1), _counted("before", "now", -1)))).groupBy("cited_doi").agg(F.sum("citations").alias("citations")).where("citations != 0")
         tables = {LINES: (new_lines, F.col("id")), REFERENCE_LISTS: (new_lists, F.col("doi")), COUNTS: (difference, F.col("cited_doi"))}
         return tables, {LINES: touched, REFERENCE_LISTS: touched, COUNTS: set(range(base.buckets))}
 
