@@ -7,8 +7,8 @@ task), and only the winner is nested.
 
 Traversal is breadth-first over (root, doi) frontiers. Each step joins the
 frontier to the edge table and anti-joins what was already reached, so paths
-are never enumerated and cycles end. Each step is saved as a reliable
-checkpoint, so no step repeats the plan of those before it.
+are never enumerated and cycles end. Each step is saved, so no step repeats
+the plan of those before it.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from citeweave.operators.views import (
     nested_venues,
     with_publisher_name,
 )
-from citeweave.sources.store import ensure_checkpoint_dir
 
 
 def counts_of(edges: DataFrame) -> DataFrame:
@@ -133,23 +132,22 @@ def citation_closure(
 ) -> DataFrame:
     """The transitive closure from the roots, followed until no new (root, doi) appears.
 
-    Each step's new frontier is saved as a reliable checkpoint in the session's
-    checkpoint folder, and the reached set is the union of those saved
+    Each step's new frontier is saved in the cluster's shared folder, and the reached set is the union of those saved
     frontiers: lineage stays one step long however deep the graph is, nothing
-    reached is rewritten, and a lost executor recomputes at most one step.
+    reached is rewritten, and a lost executor recomputes at most one step. The size of a saved
+    frontier is known, so a small one is sent to the edges, which stay where they are.
     `max_steps` is the greatest depth; without it, all that can be reached is found.
     """
-    ensure_checkpoint_dir(spark)
-    e = edges.select("citing_doi", "cited_doi").checkpoint()
+    e = saved(edges.select("citing_doi", "cited_doi"), "edges")
     start = roots.select(F.col("doi").alias("root_doi"), F.col("doi")).distinct()
-    frontier = _step(start, e, 1).checkpoint()
+    frontier = saved(_step(start, e, 1), "frontier")
     frontiers = [frontier]
     depth = 1
     while max_steps is None or depth < max_steps:
         depth += 1
         reached = reduce(DataFrame.unionByName, frontiers).select("root_doi", "doi")
         nxt = _step(frontier.select("root_doi", "doi"), e, depth)
-        frontier = nxt.join(reached, ["root_doi", "doi"], "left_anti").checkpoint()
+        frontier = saved(nxt.join(reached, ["root_doi", "doi"], "left_anti"), "frontier")
         if frontier.isEmpty():
             break
         frontiers.append(frontier)

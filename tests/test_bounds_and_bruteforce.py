@@ -6,6 +6,7 @@ from collections import deque
 
 import pytest
 
+from citeweave.operators.citations import citation_closure
 from citeweave.plans import catalog_jobs as cj
 from citeweave.plans import profile_jobs as pj
 from citeweave.plans.sql import reference_sql
@@ -123,3 +124,9 @@ def test_profiles_of_all_uploads_so_far(spark, folder):
     for r in found:
         exact = con.execute(f"select count(*), count({r.column}), count(distinct {r.column}) from lines where upload_id <= {r.upload_id}").fetchone()
         assert (r.lines, r.non_null) == exact[:2] and abs(r.distinct_values - exact[2]) <= 0.05 * exact[2]
+
+
+def test_steps_of_a_closure_are_files_that_tell_their_size(spark):
+    """A small frontier can so be sent to the edges, instead of shuffling these in every step."""
+    closure = citation_closure(spark, spark.createDataFrame([("a", "b")], "citing_doi string, cited_doi string"), spark.createDataFrame([("a",)], "doi string"))
+    assert closure.inputFiles() and [tuple(r) for r in closure.collect()] == [("a", "b", 1)]
