@@ -7,6 +7,7 @@ from collections import deque
 import pytest
 
 from citeweave.operators.citations import citation_closure
+from citeweave.operators.views import restrict, selected_keys
 from citeweave.plans import catalog_jobs as cj
 from citeweave.plans import profile_jobs as pj
 from citeweave.plans.sql import reference_sql
@@ -130,3 +131,10 @@ def test_steps_of_a_closure_are_files_that_tell_their_size(spark):
     """A small frontier can so be sent to the edges, instead of shuffling these in every step."""
     closure = citation_closure(spark, spark.createDataFrame([("a", "b")], "citing_doi string, cited_doi string"), spark.createDataFrame([("a",)], "doi string"))
     assert closure.inputFiles() and [tuple(r) for r in closure.collect()] == [("a", "b", 1)]
+
+
+def test_small_selections_are_sent_to_the_tables_they_pick_from(spark):
+    """A saved selection tells its size, so the other side isn't shuffled."""
+    few, links = (spark.createDataFrame([("a", "b")], columns) for columns in ("doi string, x string", "citing_doi string, cited_doi string"))
+    picked = restrict(links.repartition(4), selected_keys(few), "citing_doi")
+    assert "BroadcastHashJoin" in picked._jdf.queryExecution().sparkPlan().toString()

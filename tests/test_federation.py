@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from citeweave.operators.catalog import Catalog
-from citeweave.operators.federation import citing_only, federate
+from citeweave.operators.federation import citing_only, federate, records_only
+from citeweave.operators.views import nested_publications
 
 
 def source(spark, doi: str, edges) -> Catalog:
@@ -32,3 +35,13 @@ def test_citations_of_a_few_publications(spark):
     assert [tuple(r) for r in few.resolved_citations().collect()] == [("a", "b")]
     assert {tuple(r) for r in merged.resolved_citations().collect()} == {("a", "b"), ("b", "a"), ("b", "b")}
     assert few.publications is merged.publications
+
+
+def test_records_are_merged_from_their_own_rows(spark):
+    """Other publications are left out before the merge, but not the names that an author has elsewhere."""
+    people = "doi string, person_key string, orcid string, given_name string, family_name string"
+    cats = [replace(source(spark, d, [("a", "b")]), authorships=spark.createDataFrame([(d, "1", "1", "G", name), (d, d, d, "H", "I")], people)) for d, name in (("a", "A"), ("b", "B"))]
+    few = records_only(cats, federate(cats), spark.createDataFrame([("a",)], "doi string"))
+    assert [r.doi for r in few.publications.collect()] == ["a"]
+    assert sorted((r.doi, r.person_key) for r in few.authorships.collect()) == [("a", "1"), ("a", "a"), ("b", "1")]
+    assert [r.authors for r in nested_publications(few).where("doi = 'a'").collect()] == ["1,B,G;a,I,H"]
